@@ -187,3 +187,90 @@ def build_bridges(spark: SparkSession, root: str, batch_id: int | None = None) -
 
 def project_covers(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
     return _delta(spark, root, batch_id).covers.select("book_id", "image")
+
+
+# ---- reports per raw batch ----
+
+def column_counts(spark: SparkSession, root: str) -> DataFrame:
+    from folio.operators.quality import column_counts as counts
+    return counts(_raw_unique(spark, root))
+
+
+def extraction_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    from folio.operators.quality import extraction_quality_report as report
+    return report(_raw_unique(spark, root))
+
+
+def batch_novelty(spark: SparkSession, root: str) -> DataFrame:
+    """Rows read and new books per batch, each batch taken alone against the stored catalog."""
+    from folio.operators.quality import batch_novelty as novelty
+    raw = _raw_unique(spark, root).drop("image")
+    keyed = C.titled(raw).select("batch_id", "seq", C.normalize_title(F.col("title")).alias("title"))
+    survivors = C.drop_blocklisted(C.dedupe_titles(keyed))
+    stored = read_catalog(spark, root).books.select("title")
+    fresh = (survivors.join(stored, "title", "left_anti")
+             .groupBy("batch_id").agg(F.count(F.lit(1)).alias("new_books")))
+    return novelty(raw, fresh)
+
+
+# ---- catalog queries ----
+
+def list_books(spark: SparkSession, root: str, book_id: int | None = None,
+               limit: int | None = None) -> DataFrame:
+    from folio.operators.queries import list_books as q
+    return q(read_catalog(spark, root), book_id, limit)
+
+
+def list_authors(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
+    from folio.operators.queries import list_members
+    return list_members(read_catalog(spark, root), "authors", limit)
+
+
+def list_publishers(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
+    from folio.operators.queries import list_members
+    return list_members(read_catalog(spark, root), "publishers", limit)
+
+
+def list_subjects(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
+    from folio.operators.queries import list_members
+    return list_members(read_catalog(spark, root), "subjects", limit)
+
+
+def books_by_author(spark: SparkSession, root: str, name: str | None = None,
+                    limit: int | None = None) -> DataFrame:
+    from folio.operators.queries import books_by_member
+    return books_by_member(read_catalog(spark, root), "authors", name, limit)
+
+
+def books_by_publisher(spark: SparkSession, root: str, name: str | None = None,
+                       limit: int | None = None) -> DataFrame:
+    from folio.operators.queries import books_by_member
+    return books_by_member(read_catalog(spark, root), "publishers", name, limit)
+
+
+def books_by_subject(spark: SparkSession, root: str, name: str | None = None,
+                     limit: int | None = None) -> DataFrame:
+    from folio.operators.queries import books_by_member
+    return books_by_member(read_catalog(spark, root), "subjects", name, limit)
+
+
+# ---- audits ----
+
+def check_keys(spark: SparkSession, root: str) -> DataFrame:
+    from folio.operators.integrity import check_keys as audit
+    return audit(read_catalog(spark, root))
+
+
+def check_domains(spark: SparkSession, root: str) -> DataFrame:
+    from folio.operators.integrity import check_domains as audit
+    return audit(read_catalog(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    from folio.operators.integrity import check_foreign_keys as audit
+    return audit(read_catalog(spark, root))
+
+
+def catalog_audit(spark: SparkSession, root: str) -> DataFrame:
+    from folio.operators.integrity import catalog_audit as audit
+    return audit(read_catalog(spark, root))
