@@ -274,3 +274,107 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
 def catalog_audit(spark: SparkSession, root: str) -> DataFrame:
     from folio.operators.integrity import catalog_audit as audit
     return audit(read_catalog(spark, root))
+
+
+# ---- extraction from fetched pages and lookup responses ----
+
+def _parsed(spark: SparkSession, root: str) -> DataFrame:
+    from folio.operators.extraction import parsed_book_pages
+    return parsed_book_pages(read_table(spark, root, "web_pages"))
+
+
+def crawl_listing_links(spark: SparkSession, root: str) -> DataFrame:
+    from folio.operators.extraction import crawl_listing_links as crawl
+    return crawl(read_table(spark, root, "web_pages"))
+
+
+def extract_book_fields(spark: SparkSession, root: str) -> DataFrame:
+    from folio.operators.extraction import extract_book_fields as fields
+    return fields(_parsed(spark, root))
+
+
+def extract_isbns(spark: SparkSession, root: str) -> DataFrame:
+    from folio.operators.extraction import extract_isbns as isbns
+    return isbns(_parsed(spark, root))
+
+
+def extract_subjects(spark: SparkSession, root: str) -> DataFrame:
+    from folio.operators.extraction import extract_subjects as subjects
+    return subjects(_parsed(spark, root))
+
+
+def attach_covers(spark: SparkSession, root: str) -> DataFrame:
+    from folio.operators.extraction import attach_covers as covers
+    return covers(_parsed(spark, root), read_table(spark, root, "fetches"))
+
+
+def isbn_candidates(spark: SparkSession, root: str) -> DataFrame:
+    from folio.operators.lookups import isbn_candidates as candidates
+    return candidates(read_table(spark, root, "fetches"))
+
+
+def volume_metadata(spark: SparkSession, root: str) -> DataFrame:
+    from folio.operators.lookups import volume_metadata as volumes
+    return volumes(read_table(spark, root, "fetches"))
+
+
+def pending_lookups(spark: SparkSession, root: str) -> DataFrame:
+    from folio.operators.extraction import extract_book_fields as fields, extract_isbns as isbns
+    from folio.operators.lookups import pending_lookups as pending
+    parsed = _parsed(spark, root)
+    return pending(fields(parsed), isbns(parsed), read_table(spark, root, "fetches"))
+
+
+def _enrich_inputs(spark, root):
+    from folio.operators import extraction as X
+    from folio.operators import lookups as L
+    from folio.session import materialize
+    parsed = materialize(_parsed(spark, root))
+    fetches = read_table(spark, root, "fetches")
+    return parsed, X.extract_book_fields(parsed), L.volume_metadata(fetches), fetches
+
+
+def resolve_isbn(spark: SparkSession, root: str) -> DataFrame:
+    from folio.operators import extraction as X
+    from folio.operators import lookups as L
+    parsed, fields, volumes, fetches = _enrich_inputs(spark, root)
+    return L.resolve_isbn(fields, X.extract_isbns(parsed), L.isbn_candidates(fetches), volumes,
+                          read_translations(spark, root))
+
+
+def fill_author(spark: SparkSession, root: str) -> DataFrame:
+    from folio.operators import lookups as L
+    _, fields, volumes, _ = _enrich_inputs(spark, root)
+    return L.fill_author(fields, volumes)
+
+
+def fill_page_count(spark: SparkSession, root: str) -> DataFrame:
+    from folio.operators import lookups as L
+    _, fields, volumes, _ = _enrich_inputs(spark, root)
+    return L.fill_page_count(fields, volumes)
+
+
+def fill_subjects(spark: SparkSession, root: str) -> DataFrame:
+    from folio.operators import extraction as X
+    from folio.operators import lookups as L
+    parsed, fields, volumes, _ = _enrich_inputs(spark, root)
+    return L.fill_subjects(fields, X.extract_subjects(parsed), volumes)
+
+
+def assemble_raw_records(spark: SparkSession, root: str) -> DataFrame:
+    """Extracted page fields in the raw format, one row per linked page, in crawl order."""
+    from folio.operators import extraction as X
+    from folio.operators import lookups as L
+    parsed, fields, volumes, fetches = _enrich_inputs(spark, root)
+    order = X.crawl_order(X.crawl_listing_links(read_table(spark, root, "web_pages")))
+    record = (X.extract_book_fields(parsed)
+              .join(X.extract_isbns(parsed), "page_id", "left")
+              .join(L.fill_subjects(fields, X.extract_subjects(parsed), volumes), "page_id", "left")
+              .join(X.attach_covers(parsed, fetches).select("page_id", "image"), "page_id", "left"))
+    return X.assemble_raw_records(order.join(record, "page_id"))
+
+
+def scrape_to_raw_batch(spark: SparkSession, root: str) -> DataFrame:
+    from folio.plans.scrape import scrape
+    return scrape(read_table(spark, root, "web_pages"), read_table(spark, root, "fetches"),
+                  read_translations(spark, root))
