@@ -378,3 +378,58 @@ def scrape_to_raw_batch(spark: SparkSession, root: str) -> DataFrame:
     from folio.plans.scrape import scrape
     return scrape(read_table(spark, root, "web_pages"), read_table(spark, root, "fetches"),
                   read_translations(spark, root))
+
+
+# ---- files: raw CSV, staged tables, archives, cover documents ----
+
+def raw_batch_csv_roundtrip(spark: SparkSession, root: str, batch_id: int | None = None
+                            ) -> DataFrame:
+    """Write one raw batch as CSV and read it back as twelve text fields."""
+    from folio.session import scratch_path
+    from folio.sources.csv_files import read_raw_batch, write_raw_batch
+    path = scratch_path(spark, "raw-csv")
+    write_raw_batch(unique_rows(_one_batch(spark, root, batch_id)), path)
+    return read_raw_batch(spark, path)
+
+
+def staged_tables_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the catalog's eight tables as interchange CSVs, read them back, count differences."""
+    from functools import reduce
+
+    from folio.catalog import SCHEMAS
+    from folio.session import scratch_path
+    from folio.sources.csv_files import read_staged_tables, write_staged_tables
+    catalog = read_catalog(spark, root)
+    folder = scratch_path(spark, "staged")
+    write_staged_tables(catalog, folder)
+    back = read_staged_tables(spark, folder)
+    parts = []
+    for table, schema in SCHEMAS.items():
+        cols = [f.name for f in schema.fields]
+        orig = getattr(catalog, table).select(*cols)
+        read = getattr(back, table).select(*cols)
+        differing = read.exceptAll(orig).unionByName(orig.exceptAll(read))
+        tagged = read.select(F.lit(1).alias("_r"), F.lit(0).alias("_d")).unionByName(
+            differing.select(F.lit(0).alias("_r"), F.lit(1).alias("_d")))
+        parts.append(tagged.agg(
+            F.coalesce(F.sum("_r"), F.lit(0)).cast("long").alias("rows"),
+            F.coalesce(F.sum("_d"), F.lit(0)).cast("long").alias("differing"))
+            .select(F.lit(table).alias("table_name"), "rows", "differing"))
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def archive_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every raw batch and its delta under the batch's run stamp."""
+    from folio.plans.ingest import ingest
+    from folio.session import scratch_path
+    from folio.sources.store import archive_batches
+    raw = read_table(spark, root, "raw_books")
+    delta = ingest(raw, read_catalog(spark, root), read_translations(spark, root))
+    return archive_batches(raw, scratch_path(spark, "archive"), delta)
+
+
+def export_cover_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Stored covers as line-delimited JSON documents, read back."""
+    from folio.session import scratch_path
+    from folio.sources.store import export_cover_documents as export
+    return export(read_table(spark, root, "shelf_covers"), scratch_path(spark, "covers-json"))
