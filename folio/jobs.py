@@ -433,3 +433,34 @@ def export_cover_documents(spark: SparkSession, root: str) -> DataFrame:
     from folio.session import scratch_path
     from folio.sources.store import export_cover_documents as export
     return export(read_table(spark, root, "shelf_covers"), scratch_path(spark, "covers-json"))
+
+
+# ---- whole-catalog plans ----
+
+def backfill_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the catalog from the seeded empty catalog by ingesting every raw batch in order."""
+    from folio.plans.backfill import backfill
+    from folio.session import scratch_path
+    books, _ = backfill(spark, read_table(spark, root, "raw_books"),
+                        read_translations(spark, root), scratch_path(spark, "backfill"))
+    return books
+
+
+def hourly_catalog_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Scrape the fetched pages into the next hour's raw batch, then score, clean, stage,
+    archive and load it on top of the stored catalog."""
+    from folio.plans.backfill import hourly_refresh
+    from folio.plans.scrape import scrape
+    from folio.session import scratch_path
+    raw_books = read_table(spark, root, "raw_books")
+    stats = raw_books.agg(F.max("batch_id").alias("b"), F.max("seq").alias("s")).first()
+    pages = read_table(spark, root, "web_pages")
+    run_ts = pages.agg(F.max("fetched_at")).first()[0]
+    scraped = scrape(pages, read_table(spark, root, "fetches"), read_translations(spark, root))
+    batch = (scraped.withColumn("seq", F.col("seq") + F.lit(int(stats["s"]) + 1))
+             .withColumn("batch_id", F.lit(int(stats["b"]) + 1).cast("long"))
+             .withColumn("run_ts", F.lit(run_ts).cast("timestamp"))
+             .withColumn("scraped_at", F.col("run_ts")))
+    location = scratch_path(spark, "catalog")
+    return hourly_refresh(spark, batch, read_catalog(spark, root), read_translations(spark, root),
+                          location, scratch_path(spark, "archive"), scratch_path(spark, "staged"))

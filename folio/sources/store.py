@@ -28,7 +28,7 @@ def table_location(location: str, table: str) -> str:
     return os.path.join(location, table)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -40,7 +40,7 @@ def read_appended(spark: SparkSession, location: str, table: str,
     """Rows appended under ``location`` (optionally only batches before ``before_batch``)."""
     path = table_location(location, table)
     schema = T.StructType(SCHEMAS[table].fields + [T.StructField("batch_id", T.LongType())])
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).parquet(path)
     if before_batch is not None:
