@@ -22,7 +22,8 @@ ISBN_13_MAX = 13
 RATING_RANGE = (-9.9, 9.9)
 YEAR_RANGE = (1901, 2155)
 
-_NULL_LONG = F.lit(None).cast("long")
+def _null_long():
+    return F.lit(None).cast("long")
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -38,7 +39,7 @@ def check_keys(catalog: Catalog) -> DataFrame:
     for table, keys in KEYS.items():
         df = getattr(catalog, table)
         k1 = F.col(keys[0])
-        k2 = F.col(keys[1]) if len(keys) > 1 else _NULL_LONG
+        k2 = F.col(keys[1]) if len(keys) > 1 else _null_long()
         present = df.filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
         dup = (present.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
                .filter(F.col("rows") > 1)
@@ -60,7 +61,7 @@ def check_keys(catalog: Catalog) -> DataFrame:
                    F.count(F.lit(1)).alias("rows"))
               .filter(F.col("_ids") > 1)
               .select(F.lit("books").alias("table_name"), F.lit("duplicate_title").alias("rule"),
-                      F.col("key_1").cast("long"), _NULL_LONG.alias("key_2"),
+                      F.col("key_1").cast("long"), _null_long().alias("key_2"),
                       F.col("rows").cast("long")))
     parts.append(titles)
     return _union(parts)
@@ -153,9 +154,9 @@ def rekey_books(catalog: Catalog, mapping: DataFrame) -> Catalog:
 def catalog_rows(catalog: Catalog) -> DataFrame:
     """Books, bridges and covers as one bag: ``table_name, book_id, member_id``."""
     parts = [catalog.books.select(F.lit("books").alias("table_name"), "book_id",
-                                  _NULL_LONG.alias("member_id")),
+                                  _null_long().alias("member_id")),
              catalog.covers.select(F.lit("covers").alias("table_name"), "book_id",
-                                   _NULL_LONG.alias("member_id"))]
+                                   _null_long().alias("member_id"))]
     for dim, (id_col, _, bridge) in DIMENSIONS.items():
         parts.append(getattr(catalog, bridge).select(F.lit(bridge).alias("table_name"), "book_id",
                                                      F.col(id_col).alias("member_id")))
