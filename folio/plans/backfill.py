@@ -15,8 +15,7 @@ from folio.catalog import Catalog, init_catalog
 from folio.operators.integrity import audit_delta, catalog_audit
 from folio.operators.quality import extraction_quality_report
 from folio.plans.ingest import IngestOptions, ingest
-from folio.sources.store import (archive_batches, layered_catalog, read_appended,
-                                 write_batch_partitions)
+from folio.sources.store import archive_batches, layered_catalog, read_appended, write_load
 
 
 def delta_books(spark: SparkSession, location: str) -> DataFrame:
@@ -40,11 +39,13 @@ def backfill(spark: SparkSession, raw: DataFrame, translations: DataFrame, locat
     seed = init_catalog(spark)
     seed_delta = Catalog(**{name: df.withColumn("batch_id", F.lit(-1).cast("long"))
                             for name, df in seed.tables().items()})
-    write_batch_partitions(seed_delta, location)
+    write_load(seed_delta, location, load_id=-1)
     empty = Catalog(**{name: df.limit(0) for name, df in seed.tables().items()})
     base = layered_catalog(spark, empty, location)
     delta = ingest(raw, base, translations, options)
-    write_batch_partitions(delta, location)
+    first = raw.agg(F.min("batch_id")).first()[0]
+    if first is not None:
+        write_load(delta, location, load_id=int(first))
     final = layered_catalog(spark, empty, location)
     return delta_books(spark, location), catalog_audit(final)
 
@@ -69,7 +70,7 @@ def hourly_refresh(spark: SparkSession, raw_batch: DataFrame, base: Catalog,
     archive = archive_batches(raw_batch, archive_folder, delta)
     if new_books and not problems:
         write_staged_tables(delta, staging_folder)
-        write_batch_partitions(delta, location)
+        write_load(delta, location, load_id=min(batch_ids))
     loaded = bool(new_books) and not problems
     return (report.join(archive.select("batch_id", "stamp"), "batch_id")
             .select("batch_id", "stamp", "rows", "rate", "grade",

@@ -1,10 +1,16 @@
-"""The catalog as stored Parquet: a read-only base plus appended deltas.
-
-A location holds one Parquet dataset per table, each partitioned by the
-``batch_id`` that added its rows. Appends add only rows whose key is not yet
-stored, so replaying a batch, or rerunning a load that stopped half way,
-changes nothing. Parents are written before bridges; covers have their own
-table. Archives keep a copy of raw batches and deltas under a run stamp.
+"""The catalog as stored Parquet: a read-only base plus appended loads.
+
+A location holds one Parquet dataset per table. Each write of a delta is a
+*load* (one hourly batch, one streaming micro-batch, or a whole backfill) and
+goes to its own partition ``load_id=<lowest batch id of the load>``; every row
+also keeps the ``batch_id`` that added it, and files are sorted on it so a
+reader asking for the catalog "before batch b" skips row groups. One partition
+per load, not per batch, keeps the number of folders proportional to the
+number of loads however many hours a backfill covers. Rewriting a load
+replaces exactly its partition, so a retried load leaves one copy; key-based
+appends add only rows whose key is not yet stored. Parents are written before
+bridges; covers have their own table. Archives keep a copy of raw batches and
+deltas under a run stamp.
 """
 
 from __future__ import annotations
@@ -35,11 +41,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+LOAD_COLUMN = "load_id"
+
+
 def read_appended(spark: SparkSession, location: str, table: str,
                   before_batch: int | None = None) -> DataFrame:
     """Rows appended under ``location`` (optionally only batches before ``before_batch``)."""
     path = table_location(location, table)
-    schema = T.StructType(SCHEMAS[table].fields + [T.StructField("batch_id", T.LongType())])
+    schema = T.StructType(SCHEMAS[table].fields + [T.StructField("batch_id", T.LongType()),
+                                                   T.StructField(LOAD_COLUMN, T.LongType())])
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).parquet(path)
@@ -61,9 +71,11 @@ def layered_catalog(spark: SparkSession, base: Catalog, location: str | None,
     return Catalog(**tables)
 
 
-def append_delta(spark: SparkSession, base: Catalog, location: str, delta: Catalog) -> DataFrame:
+def append_delta(spark: SparkSession, base: Catalog, location: str, delta: Catalog,
+                 load_id: int) -> DataFrame:
     """Append the delta's rows whose key is not stored yet; report per delta key.
 
+    The rows go to the partition of ``load_id``.
     Returns ``table_name, key_1, key_2, added`` with one row per distinct key
     of the delta (``added`` is 1 when this run stored it, else 0). Stored rows
     are never updated; rows the catalog already holds twice stay as they are.
@@ -79,7 +91,8 @@ def append_delta(spark: SparkSession, base: Catalog, location: str, delta: Catal
         rows = conform(rows, table, keep=("batch_id",))
         present = rows.filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
         fresh = materialize(present.join(stored_keys, keys, "left_anti").dropDuplicates(keys))
-        fresh.write.mode("append").partitionBy("batch_id").parquet(table_location(location, table))
+        (fresh.withColumn(LOAD_COLUMN, F.lit(load_id).cast("long")).write.mode("append")
+         .partitionBy(LOAD_COLUMN).parquet(table_location(location, table)))
         k2 = F.col(keys[1]) if len(keys) > 1 else F.lit(None).cast("long")
         marked = fresh.select(*keys).withColumn("_added", F.lit(1))
         reports.append(present.select(*keys).distinct().join(marked, keys, "left").select(
@@ -88,16 +101,19 @@ def append_delta(spark: SparkSession, base: Catalog, location: str, delta: Catal
     return reduce(lambda a, b: a.unionByName(b), reports)
 
 
-def write_batch_partitions(delta: Catalog, location: str) -> None:
-    """Write a delta partition by partition, replacing the partitions of its batches only.
+def write_load(delta: Catalog, location: str, load_id: int) -> None:
+    """Write one load's delta, table by table in load order, into partition ``load_id``.
 
-    A retried batch rewrites exactly its own partitions (dynamic partition
-    overwrite), so a replay leaves one copy.
+    ``load_id`` is the lowest batch id of the load. A retried load rewrites
+    exactly its own partition (dynamic partition overwrite), so a replay
+    leaves one copy, and loads of other batches are untouched.
     """
     for table in LOAD_ORDER:
         df = conform(getattr(delta, table), table, keep=("batch_id",))
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(table_location(location, table)))
+        (df.withColumn(LOAD_COLUMN, F.lit(load_id).cast("long"))
+         .sortWithinPartitions("batch_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(LOAD_COLUMN).parquet(table_location(location, table)))
 
 
 def run_stamp(ts, session_tz: str = "UTC") -> F.Column:
@@ -113,22 +129,25 @@ def archive_batches(raw: DataFrame, folder: str, delta: Catalog | None = None) -
     rows`` with rows the number of distinct ``seq`` archived.
     """
     tz = raw.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
-    stamps = raw.groupBy("batch_id").agg(run_stamp(F.max("run_ts"), tz).alias("stamp"))
-    unique = raw.dropDuplicates(["seq"]).join(stamps, "batch_id")
-    (unique.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("stamp").parquet(os.path.join(folder, "raw")))
+    # One row per batch: small next to the raw rows, and joined by broadcast.
+    stamps = materialize(raw.groupBy("batch_id").agg(
+        run_stamp(F.max("run_ts"), tz).alias("stamp")))
+    unique = materialize(raw.dropDuplicates(["seq"]).join(F.broadcast(stamps), "batch_id"))
+
+    def write(df: DataFrame, name: str) -> None:
+        # Cluster rows by stamp first, so each stamp's folder gets few files and
+        # no task keeps a writer open for every stamp.
+        (df.repartition("stamp").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("stamp")
+         .parquet(os.path.join(folder, name)))
+
+    write(unique, "raw")
     if delta is not None:
         for table in LOAD_ORDER:
             df = getattr(delta, table)
-            if "batch_id" not in df.columns:
-                continue
-            (df.join(stamps, "batch_id").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("stamp")
-             .parquet(os.path.join(folder, table)))
-    spark = raw.sparkSession
-    archived = spark.read.parquet(os.path.join(folder, "raw"))
-    return archived.groupBy("batch_id", "stamp").agg(
-        F.countDistinct("seq").cast("long").alias("rows"))
+            if "batch_id" in df.columns:
+                write(df.join(F.broadcast(stamps), "batch_id"), table)
+    return unique.groupBy("batch_id", "stamp").agg(F.count(F.lit(1)).cast("long").alias("rows"))
 
 
 def export_cover_documents(covers: DataFrame, path: str) -> DataFrame:

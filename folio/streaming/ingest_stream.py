@@ -11,7 +11,8 @@ catalog tables themselves hold the rest of the state:
   into triggers does not change the result, because ``ingest`` gives the same
   ids for many batches at once as for one after another.
 * quality: rows are kept once per ``seq`` in a compact table of missing-value
-  flags, and each touched batch's report row is recomputed from that table.
+  flags, and each touched batch's report row is recomputed from that table
+  and written under the micro-batch; the newest row per batch is the report.
 
 Batches are expected to arrive in ``batch_id`` order; a batch older than one
 already loaded is ingested against the current catalog.
@@ -28,7 +29,7 @@ from pyspark.sql import types as T
 from folio.catalog import Catalog
 from folio.operators.quality import MISSING_FIELDS, completeness
 from folio.plans.ingest import IngestOptions, ingest
-from folio.sources.store import layered_catalog, path_exists, write_batch_partitions
+from folio.sources.store import layered_catalog, path_exists, write_load
 
 PROGRESS_TABLE = "_loaded_batches"
 
@@ -56,7 +57,7 @@ def ingest_micro_batch(raw: DataFrame, base: Catalog, translations: DataFrame, l
     before = min(batches) if newest is None or min(batches) > newest else None
     state = layered_catalog(spark, base, location, before_batch=before)
     delta = ingest(fresh, state, translations, options)
-    write_batch_partitions(delta, location)
+    write_load(delta, location, load_id=min(batches))
     spark.createDataFrame([(b,) for b in batches], "batch_id long").write.mode("append").parquet(
         os.path.join(location, PROGRESS_TABLE))
 
@@ -89,27 +90,46 @@ def _flag_columns() -> list:
     return cols
 
 
-def quality_micro_batch(raw: DataFrame, folder: str) -> None:
-    """Keep each ``seq`` once and recompute the report rows of the touched batches."""
+# Hourly batches grouped by day: the unit the seen-row table is partitioned on.
+BATCHES_PER_GROUP = 24
+
+
+def quality_micro_batch(raw: DataFrame, folder: str, epoch_id: int) -> None:
+    """Keep each ``seq`` once and recompute the report rows of the touched batches.
+
+    Copies of a row share ``seq`` and ``batch_id``, so deduplication only
+    needs the already seen rows of the touched batches; those sit in the few
+    day partitions the micro-batch touches. The report rows go to the
+    micro-batch's own partition; a replayed epoch rewrites it.
+    """
     spark = raw.sparkSession
     seen_path = os.path.join(folder, "seen")
     report_path = os.path.join(folder, "report")
-    flags = raw.dropDuplicates(["seq"]).select("batch_id", "seq", *_flag_columns())
+    group = F.floor(F.col("batch_id") / BATCHES_PER_GROUP).cast("long")
+    touched = raw.select("batch_id").distinct().withColumn("batch_group", group)
+    groups = [r[0] for r in touched.select("batch_group").distinct().collect()]
+    if not groups:
+        return
+
+    def seen_rows() -> DataFrame:
+        return (spark.read.parquet(seen_path).filter(F.col("batch_group").isin(groups))
+                .join(F.broadcast(touched.select("batch_id")), "batch_id", "left_semi"))
+
+    flags = (raw.dropDuplicates(["batch_id", "seq"])
+             .select("batch_id", "seq", *_flag_columns()).withColumn("batch_group", group))
     if path_exists(spark, seen_path):
-        flags = flags.join(spark.read.parquet(seen_path).select("seq"), "seq", "left_anti")
-    flags.write.mode("append").partitionBy("batch_id").parquet(seen_path)
-    touched = raw.select("batch_id").distinct()
-    rows = spark.read.parquet(seen_path).join(touched, "batch_id", "left_semi")
+        flags = flags.join(seen_rows().select("batch_id", "seq"), ["batch_id", "seq"], "left_anti")
+    flags.write.mode("append").partitionBy("batch_group").parquet(seen_path)
     names = [n for n, _ in MISSING_FIELDS] + ["missing_isbn"]
-    agg = rows.groupBy("batch_id").agg(
+    agg = seen_rows().groupBy("batch_id").agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
         *[F.count_if(F.col(n)).cast("long").alias(n) for n in names])
     total = None
     for n in names:
         total = F.col(n) if total is None else total + F.col(n)
     report = completeness(agg.withColumn("missing_total", total.cast("long")))
-    (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(report_path))
+    (report.withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(report_path))
 
 
 def start_quality_stream(spark: SparkSession, source_dir: str, schema: T.StructType, folder: str,
@@ -121,7 +141,7 @@ def start_quality_stream(spark: SparkSession, source_dir: str, schema: T.StructT
     stream = reader.parquet(source_dir)
 
     def run(batch: DataFrame, epoch_id: int) -> None:
-        quality_micro_batch(batch, folder)
+        quality_micro_batch(batch, folder, epoch_id)
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -130,5 +150,9 @@ def start_quality_stream(spark: SparkSession, source_dir: str, schema: T.StructT
 
 
 def read_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(folder, "report")).select(
-        F.col("batch_id").cast("long"), "rows", "missing_total", "rate", "grade")
+    """The current report: for each batch, the row of the latest micro-batch that touched it."""
+    rows = spark.read.parquet(os.path.join(folder, "report"))
+    latest = rows.groupBy("batch_id").agg(F.max_by(
+        F.struct("rows", "missing_total", "rate", "grade"), F.col("epoch")).alias("r"))
+    return latest.select(F.col("batch_id").cast("long"), "r.rows", "r.missing_total", "r.rate",
+                         "r.grade")
