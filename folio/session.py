@@ -72,14 +72,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"folio-{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to reliable storage and continue from the written copy.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and continue from it.
 
     Used where recomputation could change a result (sampled range bounds) and
     where a long lineage would otherwise be replayed after a lost executor.
+    A written table is computed once (an eager RDD checkpoint computes its
+    input twice unless cached), stored column by column, and read back with
+    column pruning and filter pushdown.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("error").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set[str] = set()
