@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folio.catalog import SCHEMAS, Catalog
+from folio.operators.numbering import number_rows
 
 RAW_HEADER = ["title", "rating", "page_count", "pub_date", "isbn_10", "isbn_13", "isbn_default",
               "isbn_verified", "subjects", "publisher_name", "author_name", "image"]
@@ -54,36 +55,52 @@ STAGED_FILES = {
 }
 
 
-def write_raw_batch(raw: DataFrame, path: str) -> None:
-    """Write one raw batch as a single header CSV in ``seq`` order, replacing any earlier copy.
+def write_raw_batch(raw: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write a raw batch as header CSV in ``seq`` order, replacing any earlier copy.
 
-    The sort is global (range-partitioned); ``coalesce(1)`` then concatenates
-    the sorted partitions in order into one file, the unit a batch is handed on in.
+    The sort is global (range-partitioned), so part files ``part-00000``,
+    ``part-00001``, ... hold consecutive runs of rows, each with the header;
+    read in name order they are the batch in order. ``single_file`` puts
+    everything in one file for consumers that need one, at the price of a
+    single writing task.
     """
-    (raw.orderBy("seq").select(*RAW_HEADER).coalesce(1)
-     .write.mode("overwrite").options(**WRITE_OPTIONS).csv(path))
+    ordered = raw.orderBy("seq").select(*RAW_HEADER)
+    if single_file:
+        ordered = ordered.coalesce(1)
+    ordered.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_raw_batch(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw batch CSV as twelve strings; ``seq`` is the row's position from 0.
+    """Read a raw batch CSV (one file or ordered parts) as twelve strings.
 
-    A multi-line CSV file is never split, so one file is one partition and
-    ``monotonically_increasing_id`` numbers its rows in file order.
+    ``seq`` is the row's position from 0 over the files in name order. A
+    multi-line CSV file is never split, so within a file
+    ``monotonically_increasing_id`` follows row order; positions across files
+    come from the distributed numbering.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in RAW_HEADER])
     df = (spark.read.schema(schema).options(**READ_OPTIONS).option("enforceSchema", "false")
           .csv(path))
-    return df.select(F.monotonically_increasing_id().alias("seq"), *RAW_HEADER)
+    located = df.select(F.col("_metadata.file_name").alias("_file"),
+                        F.monotonically_increasing_id().alias("_pos"), *RAW_HEADER)
+    return number_rows(located, ["_file", "_pos"], "seq", start=0).select("seq", *RAW_HEADER)
 
 
-def write_staged_tables(catalog: Catalog, folder: str) -> dict[str, str]:
-    """Write the eight tables as interchange CSVs (one file each), replacing earlier ones."""
+def write_staged_tables(catalog: Catalog, folder: str, single_file: bool = False
+                        ) -> dict[str, str]:
+    """Write the eight tables as interchange CSVs, replacing earlier ones.
+
+    Each table is a folder of header CSV parts written in parallel, or one
+    file with ``single_file``.
+    """
     paths = {}
     for table, (stem, header) in STAGED_FILES.items():
         df = getattr(catalog, table)
         path = os.path.join(folder, stem)
-        (df.select(*[F.col(ours).cast("string").alias(theirs) for theirs, ours in header])
-         .coalesce(1).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path))
+        out = df.select(*[F.col(ours).cast("string").alias(theirs) for theirs, ours in header])
+        if single_file:
+            out = out.coalesce(1)
+        out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
         paths[table] = path
     return paths
 
