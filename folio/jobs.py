@@ -192,13 +192,16 @@ def project_covers(spark: SparkSession, root: str, batch_id: int | None = None)
 # ---- reports per raw batch ----
 
 def column_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Values collected per field and batch; rows sharing a ``seq`` count once."""
     from folio.operators.quality import column_counts as counts
-    return counts(_raw_unique(spark, root))
+    from folio.operators.quality import present_flags
+    raw = read_table(spark, root, "raw_books")
+    return counts(present_flags(raw).dropDuplicates(["seq"]))
 
 
 def extraction_quality_report(spark: SparkSession, root: str) -> DataFrame:
     from folio.operators.quality import extraction_quality_report as report
-    return report(_raw_unique(spark, root))
+    return report(read_table(spark, root, "raw_books"))
 
 
 def batch_novelty(spark: SparkSession, root: str) -> DataFrame:

@@ -25,24 +25,43 @@ GRADES = [(92.0, "excellent"), (86.0, "good"), (78.0, "weak")]
 LOWEST_GRADE = "poor"
 
 
-def column_counts(raw: DataFrame) -> DataFrame:
-    """Per batch, the number of non-NULL values of eleven fields (sentinels count)."""
-    return raw.groupBy("batch_id").agg(*[F.count(c).cast("long").alias(c) for c in COUNTED_FIELDS])
+MISSING_FLAGS = [name for name, _ in MISSING_FIELDS] + ["missing_isbn"]
+
+
+def present_flags(raw: DataFrame) -> DataFrame:
+    """``batch_id, seq`` and, per counted field, whether it holds a value (sentinels count).
+
+    Narrow rows: deduplicating these instead of whole raw rows keeps the large
+    image text out of the shuffle.
+    """
+    return raw.select("batch_id", "seq", *[F.col(c).isNotNull().alias(c) for c in COUNTED_FIELDS])
+
+
+def column_counts(flags: DataFrame) -> DataFrame:
+    """Per batch, the number of values collected for eleven fields, from ``present_flags``."""
+    return flags.groupBy("batch_id").agg(
+        *[F.count_if(F.col(c)).cast("long").alias(c) for c in COUNTED_FIELDS])
 
 
 def _missing(col: str) -> Column:
     return F.col(col).isNull() | (F.col(col) == SENTINEL)
 
 
-def missing_report(raw: DataFrame) -> DataFrame:
-    """Per batch: rows, nine missing counts and their total."""
+def missing_flags(raw: DataFrame) -> DataFrame:
+    """``batch_id, seq`` and one flag per missing-value test (ISBN: all three missing)."""
     isbn_missing = _missing("isbn_10") & _missing("isbn_13") & _missing("isbn_default")
+    return raw.select("batch_id", "seq",
+                      *[_missing(src).alias(name) for name, src in MISSING_FIELDS],
+                      isbn_missing.alias("missing_isbn"))
+
+
+def missing_report(flags: DataFrame) -> DataFrame:
+    """Per batch, from ``missing_flags``: rows, nine missing counts and their total."""
     aggs = [F.count(F.lit(1)).cast("long").alias("rows")]
-    aggs += [F.count_if(_missing(src)).cast("long").alias(name) for name, src in MISSING_FIELDS]
-    aggs.append(F.count_if(isbn_missing).cast("long").alias("missing_isbn"))
-    report = raw.groupBy("batch_id").agg(*aggs)
+    aggs += [F.count_if(F.col(name)).cast("long").alias(name) for name in MISSING_FLAGS]
+    report = flags.groupBy("batch_id").agg(*aggs)
     total = None
-    for name in [n for n, _ in MISSING_FIELDS] + ["missing_isbn"]:
+    for name in MISSING_FLAGS:
         total = F.col(name) if total is None else total + F.col(name)
     return report.withColumn("missing_total", total.cast("long"))
 
@@ -67,8 +86,12 @@ def completeness(report: DataFrame) -> DataFrame:
 
 
 def extraction_quality_report(raw: DataFrame) -> DataFrame:
-    """Missing counts and completeness grade per batch (rows sharing a ``seq`` once)."""
-    return completeness(missing_report(raw))
+    """Missing counts and completeness grade per batch, rows sharing a ``seq`` counted once.
+
+    Copies of a row are whole copies, so their flags agree; the flags are
+    computed first and only they cross the deduplicating shuffle.
+    """
+    return completeness(missing_report(missing_flags(raw).dropDuplicates(["seq"])))
 
 
 def batch_novelty(raw: DataFrame, new_counts: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folio.catalog import KEYS, SCHEMAS, Catalog, conform
-from folio.session import materialize
+from folio.session import broadcast_if_small, materialize
 
 # Load order: parents before the bridges that refer to them; covers last.
 LOAD_ORDER = ["books", "authors", "publishers", "subjects",
@@ -129,10 +129,10 @@ def archive_batches(raw: DataFrame, folder: str, delta: Catalog | None = None) -
     rows`` with rows the number of distinct ``seq`` archived.
     """
     tz = raw.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
-    # One row per batch: small next to the raw rows, and joined by broadcast.
-    stamps = materialize(raw.groupBy("batch_id").agg(
-        run_stamp(F.max("run_ts"), tz).alias("stamp")))
-    unique = materialize(raw.dropDuplicates(["seq"]).join(F.broadcast(stamps), "batch_id"))
+    # One row per batch (per hour of data), broadcast after a check of its size.
+    stamps = broadcast_if_small(materialize(raw.groupBy("batch_id").agg(
+        run_stamp(F.max("run_ts"), tz).alias("stamp"))))
+    unique = materialize(raw.dropDuplicates(["seq"]).join(stamps, "batch_id"))
 
     def write(df: DataFrame, name: str) -> None:
         # Cluster rows by stamp first, so each stamp's folder gets few files and
@@ -146,7 +146,7 @@ def archive_batches(raw: DataFrame, folder: str, delta: Catalog | None = None) -
         for table in LOAD_ORDER:
             df = getattr(delta, table)
             if "batch_id" in df.columns:
-                write(df.join(F.broadcast(stamps), "batch_id"), table)
+                write(df.join(stamps, "batch_id"), table)
     return unique.groupBy("batch_id", "stamp").agg(F.count(F.lit(1)).cast("long").alias("rows"))
 
 

@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folio.catalog import Catalog
-from folio.operators.quality import MISSING_FIELDS, completeness
+from folio.operators.quality import completeness, missing_flags, missing_report
 from folio.plans.ingest import IngestOptions, ingest
+from folio.session import broadcast_if_small
 from folio.sources.store import layered_catalog, path_exists, write_load
 
 PROGRESS_TABLE = "_loaded_batches"
@@ -81,15 +82,6 @@ def start_ingest_stream(spark: SparkSession, source_dir: str, schema: T.StructTy
     return writer.start()
 
 
-def _flag_columns() -> list:
-    def missing(c: str):
-        return F.col(c).isNull() | (F.col(c) == "indisponible")
-    cols = [missing(src).alias(name) for name, src in MISSING_FIELDS]
-    cols.append((missing("isbn_10") & missing("isbn_13") & missing("isbn_default"))
-                .alias("missing_isbn"))
-    return cols
-
-
 # Hourly batches grouped by day: the unit the seen-row table is partitioned on.
 BATCHES_PER_GROUP = 24
 
@@ -107,27 +99,21 @@ def quality_micro_batch(raw: DataFrame, folder: str, epoch_id: int) -> None:
     report_path = os.path.join(folder, "report")
     group = F.floor(F.col("batch_id") / BATCHES_PER_GROUP).cast("long")
     touched = raw.select("batch_id").distinct().withColumn("batch_group", group)
+    # The batches and day groups of one micro-batch: bounded by the files per trigger.
     groups = [r[0] for r in touched.select("batch_group").distinct().collect()]
     if not groups:
         return
+    touched_ids = broadcast_if_small(touched.select("batch_id"))
 
     def seen_rows() -> DataFrame:
         return (spark.read.parquet(seen_path).filter(F.col("batch_group").isin(groups))
-                .join(F.broadcast(touched.select("batch_id")), "batch_id", "left_semi"))
+                .join(touched_ids, "batch_id", "left_semi"))
 
-    flags = (raw.dropDuplicates(["batch_id", "seq"])
-             .select("batch_id", "seq", *_flag_columns()).withColumn("batch_group", group))
+    flags = missing_flags(raw).dropDuplicates(["batch_id", "seq"]).withColumn("batch_group", group)
     if path_exists(spark, seen_path):
         flags = flags.join(seen_rows().select("batch_id", "seq"), ["batch_id", "seq"], "left_anti")
     flags.write.mode("append").partitionBy("batch_group").parquet(seen_path)
-    names = [n for n, _ in MISSING_FIELDS] + ["missing_isbn"]
-    agg = seen_rows().groupBy("batch_id").agg(
-        F.count(F.lit(1)).cast("long").alias("rows"),
-        *[F.count_if(F.col(n)).cast("long").alias(n) for n in names])
-    total = None
-    for n in names:
-        total = F.col(n) if total is None else total + F.col(n)
-    report = completeness(agg.withColumn("missing_total", total.cast("long")))
+    report = completeness(missing_report(seen_rows()))
     (report.withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(report_path))
 
