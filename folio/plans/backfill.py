@@ -41,10 +41,11 @@ def backfill(spark: SparkSession, raw: DataFrame, translations: DataFrame, locat
                             for name, df in seed.tables().items()})
     write_load(seed_delta, location, load_id=-1)
     empty = Catalog(**{name: df.limit(0) for name, df in seed.tables().items()})
-    base = layered_catalog(spark, empty, location)
-    delta = ingest(raw, base, translations, options)
     first = raw.agg(F.min("batch_id")).first()[0]
     if first is not None:
+        # The seeded catalog only: a rerun neither sees nor reads its earlier load.
+        base = layered_catalog(spark, empty, location, before_batch=int(first))
+        delta = ingest(raw, base, translations, options)
         write_load(delta, location, load_id=int(first))
     final = layered_catalog(spark, empty, location)
     return delta_books(spark, location), catalog_audit(final)

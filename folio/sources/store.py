@@ -45,8 +45,9 @@ LOAD_COLUMN = "load_id"
 
 
 def read_appended(spark: SparkSession, location: str, table: str,
-                  before_batch: int | None = None) -> DataFrame:
-    """Rows appended under ``location`` (optionally only batches before ``before_batch``)."""
+                  before_batch: int | None = None, skip_load: int | None = None) -> DataFrame:
+    """Rows appended under ``location``: optionally only batches before ``before_batch``,
+    and without the partition of load ``skip_load``."""
     path = table_location(location, table)
     schema = T.StructType(SCHEMAS[table].fields + [T.StructField("batch_id", T.LongType()),
                                                    T.StructField(LOAD_COLUMN, T.LongType())])
@@ -54,19 +55,24 @@ def read_appended(spark: SparkSession, location: str, table: str,
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).parquet(path)
     if before_batch is not None:
-        df = df.filter(F.col("batch_id") < before_batch)
+        # A load holds only batches from its load_id on, so the partition filter is
+        # exact; it also prunes the partition a retried load is about to rewrite,
+        # so a plan never reads files that its own write replaces.
+        df = df.filter((F.col(LOAD_COLUMN) < before_batch) & (F.col("batch_id") < before_batch))
+    if skip_load is not None:
+        df = df.filter(F.col(LOAD_COLUMN) != skip_load)
     return df
 
 
 def layered_catalog(spark: SparkSession, base: Catalog, location: str | None,
-                    before_batch: int | None = None) -> Catalog:
-    """The base catalog plus what has been appended under ``location``."""
+                    before_batch: int | None = None, skip_load: int | None = None) -> Catalog:
+    """The base catalog plus what has been appended under ``location`` (see ``read_appended``)."""
     if location is None:
         return base
     tables = {}
     for table in SCHEMAS:
         stored = conform(getattr(base, table), table)
-        added = conform(read_appended(spark, location, table, before_batch), table)
+        added = conform(read_appended(spark, location, table, before_batch, skip_load), table)
         tables[table] = stored.unionByName(added)
     return Catalog(**tables)
 

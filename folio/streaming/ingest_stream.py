@@ -54,9 +54,12 @@ def ingest_micro_batch(raw: DataFrame, base: Catalog, translations: DataFrame, l
         return
     newest = loaded.agg(F.max("batch_id")).first()[0]
     # In-order batches see the catalog as it stood before them, so a retry recomputes
-    # the same rows; a batch older than one already loaded sees the whole catalog.
-    before = min(batches) if newest is None or min(batches) > newest else None
-    state = layered_catalog(spark, base, location, before_batch=before)
+    # the same rows. A batch older than one already loaded sees the whole catalog but
+    # its own load, which a retry rewrites.
+    if newest is None or min(batches) > newest:
+        state = layered_catalog(spark, base, location, before_batch=min(batches))
+    else:
+        state = layered_catalog(spark, base, location, skip_load=min(batches))
     delta = ingest(fresh, state, translations, options)
     write_load(delta, location, load_id=min(batches))
     spark.createDataFrame([(b,) for b in batches], "batch_id long").write.mode("append").parquet(
