@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from folio.operators import extraction as X
 from folio.operators import lookups as L
+from folio.operators.html import parse_pages
 from folio.operators.numbering import number_rows
 from folio.session import materialize
 
@@ -25,9 +26,14 @@ def scrape(web_pages: DataFrame, fetches: DataFrame, translations: DataFrame,
     ``corrected`` routes looked-up ISBNs by length, keeps a non-French
     ISBN-10 as the default ISBN, and keeps only the first looked-up author.
     """
-    links = X.crawl_listing_links(web_pages, base_url)
-    # The parse is the costly step; its result feeds five branches.
-    parsed = materialize(X.parsed_book_pages(web_pages))
+    # Listings are parsed once; the links feed both the pages to parse and the order.
+    links = materialize(X.crawl_listing_links(web_pages, base_url), "links")
+    # The page parse is the costly step, so only pages a link resolves to are parsed:
+    # repeated fetches of one url (a hot page can be a large share of all fetches)
+    # are skipped before Python sees them. Its result feeds five branches.
+    targets = links.select("page_id").distinct()
+    linked = X.book_pages(web_pages).join(targets, "page_id", "left_semi")
+    parsed = materialize(parse_pages(linked.select("page_id", "html")), "parsed-pages")
     fields = X.extract_book_fields(parsed)
     isbns = X.extract_isbns(parsed, keep_default_10=corrected)
     volumes = L.volume_metadata(fetches)
