@@ -259,6 +259,18 @@ def books_by_subject(spark: SparkSession, root: str, name: str | None = None,
 
 # ---- audits ----
 
+def duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Stored titles held under more than one book id."""
+    from folio.operators.queries import duplicate_titles as q
+    return q(read_catalog(spark, root))
+
+
+def author_catalog_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Books, subjects and batch span of every stored author."""
+    from folio.operators.queries import author_catalog_stats as q
+    return q(read_catalog(spark, root))
+
+
 def check_keys(spark: SparkSession, root: str) -> DataFrame:
     from folio.operators.integrity import check_keys as audit
     return audit(read_catalog(spark, root))

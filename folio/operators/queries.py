@@ -68,3 +68,46 @@ def covers_for_books(catalog: Catalog, requested: DataFrame, decode: bool = True
         return covers
     text = F.when(F.col("image") == SENTINEL, F.lit(None)).otherwise(F.col("image"))
     return covers.withColumn("image_bytes", F.try_to_binary(text, F.lit("base64")))
+
+
+def duplicate_titles(catalog: Catalog) -> DataFrame:
+    """Stored titles held under more than one book id, the input of a rekey.
+
+    ``title, ids, lowest_id, highest_id, first_batch, last_batch``: ``ids``
+    counts distinct book ids (a whole row stored twice is one id). Only
+    counts and bounds are kept per title, so a title stored very many times
+    costs no more than any other.
+    """
+    return (catalog.books.groupBy("title").agg(
+        F.count_distinct("book_id").cast("long").alias("ids"),
+        F.min("book_id").alias("lowest_id"), F.max("book_id").alias("highest_id"),
+        F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch"))
+        .filter(F.col("ids") > 1))
+
+
+def author_catalog_stats(catalog: Catalog) -> DataFrame:
+    """Per stored author: linked books, distinct subjects of those books, first and last batch.
+
+    ``author_id, author_name, books, subjects, first_batch, last_batch``.
+    Links to books that are not stored are ignored; an author with no
+    stored book has 0 books and subjects and NULL batches. Authors stored
+    under two spellings show up as pairs with similar counts. The subject
+    count joins author links to subject links book by book and counts
+    distinct pairs, so its size follows the bridges, never the square of an
+    author's books.
+    """
+    stored = catalog.books.groupBy("book_id").agg(F.min("batch_id").alias("batch_id"))
+    links = catalog.book_authors.select("author_id", "book_id").distinct().join(stored, "book_id")
+    per_author = links.groupBy("author_id").agg(
+        F.count(F.lit(1)).cast("long").alias("books"),
+        F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch"))
+    subjects = (links.select("author_id", "book_id")
+                .join(catalog.book_subjects.select("book_id", "subject_id"), "book_id")
+                .groupBy("author_id").agg(F.count_distinct("subject_id").cast("long")
+                                          .alias("subjects")))
+    return (catalog.authors.select("author_id", "author_name")
+            .join(per_author, "author_id", "left").join(subjects, "author_id", "left")
+            .select("author_id", "author_name",
+                    F.coalesce("books", F.lit(0).cast("long")).alias("books"),
+                    F.coalesce("subjects", F.lit(0).cast("long")).alias("subjects"),
+                    "first_batch", "last_batch"))

@@ -123,3 +123,23 @@ c AS (SELECT table_name, rule, CAST(count(*) AS BIGINT) AS violations, false AS
 SELECT * FROM c
 UNION ALL SELECT NULL, NULL, CAST(0 AS BIGINT), true WHERE (SELECT count(*) FROM c) = 0
 """
+
+DUPLICATE_TITLES = """
+SELECT title, CAST(count(DISTINCT book_id) AS BIGINT) AS ids, min(book_id) AS lowest_id,
+       max(book_id) AS highest_id, min(batch_id) AS first_batch, max(batch_id) AS last_batch
+FROM shelf_books GROUP BY title HAVING count(DISTINCT book_id) > 1
+"""
+
+AUTHOR_CATALOG_STATS = """
+WITH stored AS (SELECT book_id, min(batch_id) AS batch_id FROM shelf_books GROUP BY book_id),
+links AS (SELECT DISTINCT l.author_id, l.book_id, s.batch_id
+          FROM shelf_book_authors l JOIN stored s ON s.book_id = l.book_id),
+per_author AS (SELECT author_id, count(*) AS books, min(batch_id) AS first_batch,
+                      max(batch_id) AS last_batch FROM links GROUP BY author_id),
+subjects AS (SELECT l.author_id, count(DISTINCT bs.subject_id) AS subjects
+             FROM links l JOIN shelf_book_subjects bs ON bs.book_id = l.book_id GROUP BY l.author_id)
+SELECT a.author_id, a.author_name, CAST(coalesce(p.books, 0) AS BIGINT) AS books,
+       CAST(coalesce(s.subjects, 0) AS BIGINT) AS subjects, p.first_batch, p.last_batch
+FROM shelf_authors a LEFT JOIN per_author p ON p.author_id = a.author_id
+LEFT JOIN subjects s ON s.author_id = a.author_id
+"""

@@ -54,6 +54,8 @@ PAIRS = [
     (jobs.books_by_author, reports_sql.BOOKS_BY_AUTHOR),
     (jobs.books_by_publisher, reports_sql.BOOKS_BY_PUBLISHER),
     (jobs.books_by_subject, reports_sql.BOOKS_BY_SUBJECT),
+    (jobs.duplicate_titles, reports_sql.DUPLICATE_TITLES),
+    (jobs.author_catalog_stats, reports_sql.AUTHOR_CATALOG_STATS),
     (jobs.check_keys, reports_sql.CHECK_KEYS),
     (jobs.check_domains, reports_sql.CHECK_DOMAINS),
     (jobs.check_foreign_keys, reports_sql.CHECK_FOREIGN_KEYS),
