@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from folio.catalog import DIMENSIONS, UNKNOWN_ID, Catalog
 from folio.operators.numbering import number_rows, running_total
+from folio.session import restrict_to_keys
 
 
 def max_id(df: DataFrame, id_col: str) -> Column:
@@ -72,7 +73,9 @@ def assign_book_ids(survivors: DataFrame, stored_titles: DataFrame, base_max: Co
     """
     first = survivors.withColumn(
         "_first_batch", F.min("batch_id").over(Window.partitionBy("title")))
-    stored = stored_titles.select("title").distinct().withColumn("_stored", F.lit(True))
+    # Only stored titles the batches mention matter; narrow them without a shuffle.
+    stored = (restrict_to_keys(stored_titles.select("title"), survivors, ["title"])
+              .distinct().withColumn("_stored", F.lit(True)))
     flagged = (first.join(stored, "title", "left")
                .withColumn("is_new", F.col("_stored").isNull()
                            & (F.col("batch_id") == F.col("_first_batch")))
@@ -103,6 +106,8 @@ def resolve_members(rows: DataFrame, name_col: str, lookup: DataFrame, base_max:
     members as batch_id, member_id, name)``.
     """
     named = rows.filter(F.col(name_col).isNotNull())
+    # Only stored members the rows name matter; narrow the lookup without a shuffle.
+    lookup = restrict_to_keys(lookup, named.select(F.col(name_col).alias("name")), ["name"])
     unseen = named.join(lookup, named[name_col] == lookup["name"], "left_anti")
     first = unseen.groupBy(F.col(name_col).alias("name")).agg(
         F.min(F.struct("batch_id", "seq")).alias("_first"))

@@ -131,3 +131,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     join falls back to a shuffle join.
     """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def restrict_to_keys(big: DataFrame, keys: DataFrame, cols: list[str],
+                     max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Rows of ``big`` whose ``cols`` occur in ``keys``, found without shuffling ``big``.
+
+    For joining a small delta against a large stored table: when the distinct
+    keys are at most ``max_rows``, they are broadcast and ``big`` is only
+    scanned and filtered. Otherwise ``big`` comes back unchanged and the
+    join that follows does the matching, so the result is the same.
+    """
+    distinct = keys.select(*cols).distinct()
+    if distinct.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(distinct), cols, "left_semi")
+    return big

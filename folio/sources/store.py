@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folio.catalog import KEYS, SCHEMAS, Catalog, conform
-from folio.session import broadcast_if_small, materialize
+from folio.session import broadcast_if_small, materialize, restrict_to_keys
 
 # Load order: parents before the bridges that refer to them; covers last.
 LOAD_ORDER = ["books", "authors", "publishers", "subjects",
@@ -90,12 +90,14 @@ def append_delta(spark: SparkSession, base: Catalog, location: str, delta: Catal
     for table in LOAD_ORDER:
         keys = KEYS[table]
         current = layered_catalog(spark, base, location)
-        stored_keys = getattr(current, table).select(*keys).distinct()
         rows = getattr(delta, table)
         if "batch_id" not in rows.columns:
             rows = rows.withColumn("batch_id", F.lit(None).cast("long"))
         rows = conform(rows, table, keep=("batch_id",))
-        present = rows.filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
+        present = materialize(rows.filter(
+            reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])), f"delta-{table}")
+        # Only stored keys the delta carries matter; narrow them without a shuffle.
+        stored_keys = restrict_to_keys(getattr(current, table).select(*keys), present, keys).distinct()
         fresh = materialize(present.join(stored_keys, keys, "left_anti").dropDuplicates(keys))
         (fresh.withColumn(LOAD_COLUMN, F.lit(load_id).cast("long")).write.mode("append")
          .partitionBy(LOAD_COLUMN).parquet(table_location(location, table)))
