@@ -53,6 +53,18 @@ def stored_max(df: DataFrame, id_col: str) -> int:
     return int(value or 0)
 
 
+def stored_maxima(catalog: Catalog) -> dict[str, int]:
+    """The highest stored id of books and of each dimension, in one job (four scalars)."""
+    parts = [catalog.books.agg(F.max("book_id").alias("m")).select(F.lit("books").alias("t"), "m")]
+    for dim, (id_col, _, _) in DIMENSIONS.items():
+        parts.append(getattr(catalog, dim).agg(F.max(id_col).alias("m"))
+                     .select(F.lit(dim).alias("t"), "m"))
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return {t: int(m or 0) for t, m in union.collect()}
+
+
 def _clean_new_rows(rows: DataFrame, options: IngestOptions) -> DataFrame:
     """Typed book columns and cleaned names for the new books' raw rows."""
     lo, hi = options.year_range
@@ -96,7 +108,8 @@ def ingest_stages(raw: DataFrame, catalog: Catalog, translations: DataFrame,
     keyed = C.titled(rows).select("batch_id", "seq",
                                   C.normalize_title(F.col("title")).alias("title"))
     survivors = C.drop_blocklisted(C.dedupe_titles(keyed), options.blocklist)
-    numbered = K.assign_book_ids(survivors, catalog.books, stored_max(catalog.books, "book_id"))
+    maxima = stored_maxima(catalog)
+    numbered = K.assign_book_ids(survivors, catalog.books, maxima["books"])
     # The shared intermediate: every delta below starts from the new books' keys.
     new_keys = materialize(numbered.filter("is_new").select("batch_id", "seq", "book_id", "title"))
 
@@ -109,7 +122,7 @@ def ingest_stages(raw: DataFrame, catalog: Catalog, translations: DataFrame,
         table = getattr(catalog, dim)
         resolved[dim], members[dim] = K.resolve_members(
             new_rows.select("batch_id", "seq", "book_id", name_col), name_col,
-            K.dimension_lookup(table, id_col, name_col), stored_max(table, id_col))
+            K.dimension_lookup(table, id_col, name_col), maxima[dim])
 
     # Subjects: up to ten fragments per book, normalized, remapped, deduplicated.
     fragments = C.explode_subjects(new_rows.select("seq", "subjects"), options.subject_cap,
@@ -122,7 +135,7 @@ def ingest_stages(raw: DataFrame, catalog: Catalog, translations: DataFrame,
             F.col("subject_name") == SENTINEL, F.lit(None)).otherwise(F.col("subject_name")))
     resolved["subjects"], members["subjects"] = K.resolve_members(
         pairs, "subject_name", K.dimension_lookup(catalog.subjects, "subject_id", "subject_name"),
-        stored_max(catalog.subjects, "subject_id"), by_name=True, null_id=UNKNOWN_ID)
+        maxima["subjects"], by_name=True, null_id=UNKNOWN_ID)
     return IngestStages(quarantine, numbered, new_keys, new_rows, resolved, members)
 
 
