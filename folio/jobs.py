@@ -41,65 +41,78 @@ def quarantine_untitled_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw row's title normalized: ASCII Latin, first 255 characters, lower case, untrimmed."""
     raw = _raw_unique(spark, root).select("seq", "title").filter(F.col("title").isNotNull())
     return C.normalize_titles(raw)
 
 
 def dedupe_titles(spark: SparkSession, root: str) -> DataFrame:
+    """The first row (lowest seq) of each normalized title within each raw batch."""
     raw = read_table(spark, root, "raw_books").select("batch_id", "seq", "title")
     keyed = C.titled(raw).select("batch_id", "seq", C.normalize_title(F.col("title")).alias("title"))
     return C.dedupe_titles(keyed).select("batch_id", "title", "seq")
 
 
 def drop_blocklisted(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows whose normalized title is not on the title blocklist."""
     raw = read_table(spark, root, "raw_books").select("seq", "title").filter(
         F.col("title").isNotNull())
     return C.drop_blocklisted(C.normalize_titles(raw)).select("seq").distinct()
 
 
 def clean_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Rating text turned into DECIMAL(2,1) after removing parenthesised groups."""
     return C.clean_ratings(_raw_unique(spark, root).select("seq", "rating"))
 
 
 def extract_year(spark: SparkSession, root: str) -> DataFrame:
+    """Publication year: the first four-digit run of the date text, if plausible."""
     return C.extract_years(_raw_unique(spark, root).select("seq", "pub_date")).select(
         "seq", "pub_year")
 
 
 def normalize_names(spark: SparkSession, root: str) -> DataFrame:
+    """Author and publisher names transliterated; only the author trimmed."""
     return C.normalize_names(_raw_unique(spark, root).select("seq", "author_name",
                                                              "publisher_name"))
 
 
 def nullify_sentinels(spark: SparkSession, root: str) -> DataFrame:
+    """Raw text with the missing-value sentinel as NULL (subjects untouched), verification false."""
     raw = _raw_unique(spark, root).select("seq", *C.RAW_TEXT_COLUMNS)
     return C.nullify_sentinels(raw)
 
 
 def explode_subjects(spark: SparkSession, root: str) -> DataFrame:
+    """Subject list text split into at most ten positioned fragments per raw row."""
     return C.explode_subjects(_raw_unique(spark, root).select("seq", "subjects"))
 
 
 def normalize_subjects(spark: SparkSession, root: str) -> DataFrame:
+    """Subject fragments turned into normalized French subject names."""
     fragments = C.explode_subjects(_raw_unique(spark, root).select("seq", "subjects"))
     return C.normalize_subjects(fragments, read_translations(spark, root))
 
 
 def remap_subjects(spark: SparkSession, root: str) -> DataFrame:
+    """Normalized subjects with the substring rules applied (a trigger maps to a fixed name)."""
     return C.remap_subjects(normalize_subjects(spark, root))
 
 
 def dedupe_subjects(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct subjects per raw row after the cap and the remap."""
     return C.dedupe_subjects(remap_subjects(spark, root))
 
 
 def translate_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Raw titles put into French through the supplied translation table."""
     titles = read_table(spark, root, "raw_books").select("title").filter(
         F.col("title").isNotNull()).distinct()
     return C.translate_column(titles, "title", read_translations(spark, root), out="translated")
 
 
 def repair_staged_books(spark: SparkSession, root: str) -> DataFrame:
+    """Stored book columns with float damage (a trailing .0, the text nan) undone."""
     books = read_table(spark, root, "shelf_books").select(
         "book_id", "isbn_10", "isbn_13", "isbn_default", "pub_year", "page_count"
     ).dropDuplicates(["book_id"])
@@ -109,20 +122,24 @@ def repair_staged_books(spark: SparkSession, root: str) -> DataFrame:
 # ---- keys and deltas for one batch ----
 
 def max_ids(spark: SparkSession, root: str) -> DataFrame:
+    """The highest stored id of books and of each dimension, 0 for an empty table."""
     return K.max_ids(read_catalog(spark, root))
 
 
 def dimension_name_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Name-to-id lookups of the three dimensions, one id per name."""
     return K.dimension_name_lookup(read_catalog(spark, root))
 
 
 def assign_book_ids(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
+    """Ids of a batch's surviving rows, numbered after the stored maximum in batch order."""
     st = ingest_stages(_one_batch(spark, root, batch_id), read_catalog(spark, root),
                        read_translations(spark, root))
     return st.numbered.select("seq", "book_id")
 
 
 def new_books(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
+    """The numbered rows of a batch whose title is not stored yet."""
     st = ingest_stages(_one_batch(spark, root, batch_id), read_catalog(spark, root),
                        read_translations(spark, root))
     return st.new_keys.select("seq", "book_id", "title")
@@ -134,6 +151,7 @@ def _delta(spark, root, batch_id, options=IngestOptions()):
 
 
 def project_books(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
+    """The new books of a batch in the nine typed book columns."""
     return _delta(spark, root, batch_id).books.select(*BOOK_COLUMNS)
 
 
@@ -144,6 +162,7 @@ def ingest_batch(spark: SparkSession, root: str, batch_id: int | None = None) ->
 
 def ingest_batch_corrected(spark: SparkSession, root: str, batch_id: int | None = None
                            ) -> DataFrame:
+    """The new-book delta with the corrected options (see ``IngestOptions``)."""
     return _delta(spark, root, batch_id, CORRECTED).books.drop("batch_id")
 
 
@@ -153,18 +172,22 @@ def _resolved(spark, root, batch_id, dim):
 
 
 def resolve_authors(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
+    """Author id of each new book: stored, newly numbered, or the unknown member."""
     return _resolved(spark, root, batch_id, "authors")
 
 
 def resolve_publishers(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
+    """Publisher id of each new book, by the author rule."""
     return _resolved(spark, root, batch_id, "publishers")
 
 
 def resolve_subjects(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
+    """Subject ids of each new book; new names numbered in code-point order."""
     return _resolved(spark, root, batch_id, "subjects")
 
 
 def new_dimension_rows(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
+    """The author, publisher and subject members a batch adds, with their new ids."""
     d = _delta(spark, root, batch_id)
     parts = [getattr(d, dim).select(F.lit(dim).alias("dimension"),
                                     F.col(id_col).alias("member_id"),
@@ -176,6 +199,7 @@ def new_dimension_rows(spark: SparkSession, root: str, batch_id: int | None = No
 
 
 def build_bridges(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
+    """The three bridge deltas linking a batch's new books to their members."""
     d = _delta(spark, root, batch_id)
     parts = [getattr(d, bridge).select(F.lit(bridge).alias("bridge"), "book_id",
                                        F.col(member).alias("member_id"))
@@ -186,6 +210,7 @@ def build_bridges(spark: SparkSession, root: str, batch_id: int | None = None) -
 
 
 def project_covers(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
+    """One cover row per new book, the sentinel for a missing image."""
     return _delta(spark, root, batch_id).covers.select("book_id", "image")
 
 
@@ -200,6 +225,7 @@ def column_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extraction_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw batch: rows, missing values of nine fields, completeness and grade."""
     from folio.operators.quality import extraction_quality_report as report
     return report(read_table(spark, root, "raw_books"))
 
@@ -220,39 +246,46 @@ def batch_novelty(spark: SparkSession, root: str) -> DataFrame:
 
 def list_books(spark: SparkSession, root: str, book_id: int | None = None,
                limit: int | None = None) -> DataFrame:
+    """Stored books ordered by id, optionally one id, optionally limited."""
     from folio.operators.queries import list_books as q
     return q(read_catalog(spark, root), book_id, limit)
 
 
 def list_authors(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
+    """Stored authors ordered by id, the unknown member included."""
     from folio.operators.queries import list_members
     return list_members(read_catalog(spark, root), "authors", limit)
 
 
 def list_publishers(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
+    """Stored publishers ordered by id."""
     from folio.operators.queries import list_members
     return list_members(read_catalog(spark, root), "publishers", limit)
 
 
 def list_subjects(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
+    """Stored subjects ordered by id."""
     from folio.operators.queries import list_members
     return list_members(read_catalog(spark, root), "subjects", limit)
 
 
 def books_by_author(spark: SparkSession, root: str, name: str | None = None,
                     limit: int | None = None) -> DataFrame:
+    """Books through the author bridge, optionally for one name (case and accents ignored)."""
     from folio.operators.queries import books_by_member
     return books_by_member(read_catalog(spark, root), "authors", name, limit)
 
 
 def books_by_publisher(spark: SparkSession, root: str, name: str | None = None,
                        limit: int | None = None) -> DataFrame:
+    """Books through the publisher bridge, optionally for one name."""
     from folio.operators.queries import books_by_member
     return books_by_member(read_catalog(spark, root), "publishers", name, limit)
 
 
 def books_by_subject(spark: SparkSession, root: str, name: str | None = None,
                      limit: int | None = None) -> DataFrame:
+    """Books through the subject bridge, optionally for one subject; one row per link."""
     from folio.operators.queries import books_by_member
     return books_by_member(read_catalog(spark, root), "subjects", name, limit)
 
@@ -272,21 +305,25 @@ def author_catalog_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated primary keys, repeated titles and missing required values in the stored catalog."""
     from folio.operators.integrity import check_keys as audit
     return audit(read_catalog(spark, root))
 
 
 def check_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Stored values outside their declared domains (text lengths, rating and year ranges)."""
     from folio.operators.integrity import check_domains as audit
     return audit(read_catalog(spark, root))
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Bridge rows whose book or member is not stored."""
     from folio.operators.integrity import check_foreign_keys as audit
     return audit(read_catalog(spark, root))
 
 
 def catalog_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Violations per table and rule over all audits; one passing row when clean."""
     from folio.operators.integrity import catalog_audit as audit
     return audit(read_catalog(spark, root))
 
@@ -299,41 +336,49 @@ def _parsed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crawl_listing_links(spark: SparkSession, root: str) -> DataFrame:
+    """Every result link of the listing pages, in order, with the latest fetched page for it."""
     from folio.operators.extraction import crawl_listing_links as crawl
     return crawl(read_table(spark, root, "web_pages"))
 
 
 def extract_book_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Title, rating, author, date, publisher and page-count text of each book page."""
     from folio.operators.extraction import extract_book_fields as fields
     return fields(_parsed(spark, root))
 
 
 def extract_isbns(spark: SparkSession, root: str) -> DataFrame:
+    """French ISBN-10, French ISBN-13 and non-French ISBN-13 of each book page."""
     from folio.operators.extraction import extract_isbns as isbns
     return isbns(_parsed(spark, root))
 
 
 def extract_subjects(spark: SparkSession, root: str) -> DataFrame:
+    """The subject link texts of each book page, in page order."""
     from folio.operators.extraction import extract_subjects as subjects
     return subjects(_parsed(spark, root))
 
 
 def attach_covers(spark: SparkSession, root: str) -> DataFrame:
+    """Cover url of each book page and its downloaded bytes as base64 text."""
     from folio.operators.extraction import attach_covers as covers
     return covers(_parsed(spark, root), read_table(spark, root, "fetches"))
 
 
 def isbn_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """The first French ISBN of each title query's latest ISBN-service answer."""
     from folio.operators.lookups import isbn_candidates as candidates
     return candidates(read_table(spark, root, "fetches"))
 
 
 def volume_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Title, page count, French identifier, authors and categories per volume search."""
     from folio.operators.lookups import volume_metadata as volumes
     return volumes(read_table(spark, root, "fetches"))
 
 
 def pending_lookups(spark: SparkSession, root: str) -> DataFrame:
+    """ISBN and volume lookups the book pages still need that no fetch has answered."""
     from folio.operators.extraction import extract_book_fields as fields, extract_isbns as isbns
     from folio.operators.lookups import pending_lookups as pending
     parsed = _parsed(spark, root)
@@ -350,6 +395,7 @@ def _enrich_inputs(spark, root):
 
 
 def resolve_isbn(spark: SparkSession, root: str) -> DataFrame:
+    """French ISBNs of each book page from the page or, failing that, the lookups in order."""
     from folio.operators import extraction as X
     from folio.operators import lookups as L
     parsed, fields, volumes, fetches = _enrich_inputs(spark, root)
@@ -358,18 +404,21 @@ def resolve_isbn(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fill_author(spark: SparkSession, root: str) -> DataFrame:
+    """Author of each book page, from the volume search when the element is empty."""
     from folio.operators import lookups as L
     _, fields, volumes, _ = _enrich_inputs(spark, root)
     return L.fill_author(fields, volumes)
 
 
 def fill_page_count(spark: SparkSession, root: str) -> DataFrame:
+    """Page count of each book page, falling back to the volume search."""
     from folio.operators import lookups as L
     _, fields, volumes, _ = _enrich_inputs(spark, root)
     return L.fill_page_count(fields, volumes)
 
 
 def fill_subjects(spark: SparkSession, root: str) -> DataFrame:
+    """Subjects of each book page, or the volume search categories when it lists none."""
     from folio.operators import extraction as X
     from folio.operators import lookups as L
     parsed, fields, volumes, _ = _enrich_inputs(spark, root)
@@ -390,6 +439,7 @@ def assemble_raw_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scrape_to_raw_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The whole extraction: fetched pages and responses become one raw batch."""
     from folio.plans.scrape import scrape
     return scrape(read_table(spark, root, "web_pages"), read_table(spark, root, "fetches"),
                   read_translations(spark, root))
