@@ -155,15 +155,29 @@ def project_books(spark: SparkSession, root: str, batch_id: int | None = None) -
     return _delta(spark, root, batch_id).books.select(*BOOK_COLUMNS)
 
 
-def ingest_batch(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
-    """The new-book delta of one batch, with author and publisher ids."""
-    return _delta(spark, root, batch_id).books.drop("batch_id")
+def _staged(spark, root, batch_id, location, options):
+    from folio.plans.ingest import ingest_and_stage
+    from folio.session import scratch_path
+    delta, _ = ingest_and_stage(_one_batch(spark, root, batch_id), read_catalog(spark, root),
+                                read_translations(spark, root),
+                                location or scratch_path(spark, "ingest"), options)
+    return delta.books.drop("batch_id")
+
+
+def ingest_batch(spark: SparkSession, root: str, batch_id: int | None = None,
+                 location: str | None = None) -> DataFrame:
+    """The new-book delta of one batch, with author and publisher ids.
+
+    The eight deltas and the untitled rows are audited and written under
+    ``location`` (a fresh folder under the checkpoint folder by default).
+    """
+    return _staged(spark, root, batch_id, location, IngestOptions())
 
 
-def ingest_batch_corrected(spark: SparkSession, root: str, batch_id: int | None = None
-                           ) -> DataFrame:
-    """The new-book delta with the corrected options (see ``IngestOptions``)."""
-    return _delta(spark, root, batch_id, CORRECTED).books.drop("batch_id")
+def ingest_batch_corrected(spark: SparkSession, root: str, batch_id: int | None = None,
+                           location: str | None = None) -> DataFrame:
+    """The new-book delta with the corrected options (see ``IngestOptions``), written likewise."""
+    return _staged(spark, root, batch_id, location, CORRECTED)
 
 
 def _resolved(spark, root, batch_id, dim):

@@ -180,6 +180,36 @@ def ingest(raw: DataFrame, catalog: Catalog, translations: DataFrame,
     )
 
 
+def ingest_and_stage(raw: DataFrame, catalog: Catalog, translations: DataFrame, location: str,
+                     options: IngestOptions = IngestOptions()) -> tuple[Delta, DataFrame]:
+    """Ingest raw batches, audit the delta, and write it under ``location`` when it passes.
+
+    The eight deltas go to the load partition of the lowest batch id (see
+    ``folio.sources.store``) and the rows set aside for want of a title to
+    ``quarantine``. The audit checks keys, domains and foreign keys of the
+    delta against the catalog before anything is written; a delta with no new
+    book, or with a violation, writes nothing. Returns the delta (its new
+    books written once and reused) and the audit's violations.
+    """
+    import os
+
+    from folio.operators.integrity import audit_delta
+    from folio.sources.store import LOAD_COLUMN, write_load
+
+    delta = ingest(raw, catalog, translations, options)
+    books = materialize(delta.books, "new-books")
+    delta = delta.with_tables(books=books)
+    problems = materialize(audit_delta(catalog, delta), "delta-audit")
+    first = books.agg(F.min("batch_id")).first()[0]
+    if first is None or not problems.isEmpty():
+        return delta, problems
+    write_load(delta, location, load_id=int(first))
+    (delta.quarantine.withColumn(LOAD_COLUMN, F.lit(int(first)).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(LOAD_COLUMN).parquet(os.path.join(location, "quarantine")))
+    return delta, problems
+
+
 def resolved_members(raw: DataFrame, catalog: Catalog, translations: DataFrame,
                      options: IngestOptions = IngestOptions()) -> dict[str, DataFrame]:
     """Per-book member resolution with ``is_new`` flags, one DataFrame per dimension."""

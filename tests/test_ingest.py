@@ -94,3 +94,32 @@ def test_subject_links_and_members(spark):
     links = {r.subject_id for r in corrected.book_subjects.filter(
         F.col("book_id") == books["quatrieme"]).collect()}
     assert 1 in links  # the sentinel subject links to the unknown member
+
+
+def test_stage_writes_audited_deltas_and_nothing_when_empty(spark, scratch):
+    import os
+
+    from folio.plans.ingest import ingest_and_stage
+    from folio.sources.store import LOAD_ORDER, path_exists, read_appended
+
+    raw, tr, base = raw_frame(spark), translations(spark), stored_catalog(spark)
+    delta, problems = ingest_and_stage(raw, base, tr, os.path.join(scratch, "ok"))
+    assert problems.count() == 0
+    for t in LOAD_ORDER:
+        assert read_appended(spark, os.path.join(scratch, "ok"), t).count() == getattr(delta, t).count()
+    quarantined = spark.read.parquet(os.path.join(scratch, "ok", "quarantine"))
+    assert sorted(r.seq for r in quarantined.collect()) == [3, 9]
+
+    # every title already stored: no new book, nothing written
+    known = raw.filter(F.col("seq") == 5)
+    empty, _ = ingest_and_stage(known, base, tr, os.path.join(scratch, "empty"))
+    assert empty.books.count() == 0
+    assert not path_exists(spark, os.path.join(scratch, "empty"))
+
+    # an ISBN-10 text of eleven characters breaks a domain rule: nothing written
+    from .rows import RAW_SCHEMA, _row
+    bad = spark.createDataFrame([_row(50, 20, "Trop long", isbns=("20703600245", None, None))],
+                                RAW_SCHEMA)
+    _, failed = ingest_and_stage(bad, base, tr, os.path.join(scratch, "bad"))
+    assert failed.count() > 0
+    assert not path_exists(spark, os.path.join(scratch, "bad"))
