@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.catalog import DIMENSIONS, KEYS, Catalog
+from folio.session import restrict_to_keys
 
 # Column domains of the catalog schema.
 TITLE_MAX = 255
@@ -179,9 +180,12 @@ def audit_delta(catalog: Catalog, delta: Catalog) -> DataFrame:
     """Audit a delta before loading it: its own keys and domains, and links to
     books of the delta and members of the catalog or the delta."""
     merged = {}
-    for name in ("authors", "publishers", "subjects"):
-        merged[name] = getattr(catalog, name).select(*getattr(delta, name).columns[:2]).unionByName(
-            getattr(delta, name).select(*getattr(delta, name).columns[:2]))
+    for name, (id_col, _, bridge) in DIMENSIONS.items():
+        cols = getattr(delta, name).columns[:2]
+        # Only stored members the delta's links name matter; narrow them without a shuffle.
+        stored = restrict_to_keys(getattr(catalog, name).select(*cols),
+                                  getattr(delta, bridge), [id_col])
+        merged[name] = stored.unionByName(getattr(delta, name).select(*cols))
     view = delta.with_tables(**merged)
     keys = check_keys(delta).filter(F.col("table_name").isin(
         "books", "book_authors", "book_publishers", "book_subjects", "covers"))
