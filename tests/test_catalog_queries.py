@@ -95,3 +95,28 @@ def test_member_changes_blocked_while_linked(spark):
     got = {(r.dimension, r.member_id): r.blocked
            for r in I.check_member_changes(catalog(spark), requests).collect()}
     assert got == {("authors", 2): True, ("authors", 4): False, ("subjects", 3): True}
+
+
+def test_duplicate_titles_and_author_stats_against_plain_python(spark):
+    cat = catalog(spark).with_tables(books=catalog(spark).books.withColumn(
+        "batch_id", F.col("book_id") * 10))
+    books = [tuple(r) for r in cat.books.select("book_id", "title", "batch_id").collect()]
+    by_title = {}
+    for book_id, title, batch in books:
+        by_title.setdefault(title, set()).add((book_id, batch))
+    want = {(t, len({i for i, _ in v}), min(i for i, _ in v), max(i for i, _ in v),
+             min(b for _, b in v), max(b for _, b in v))
+            for t, v in by_title.items() if len({i for i, _ in v}) > 1}
+    assert {tuple(r) for r in Q.duplicate_titles(cat).collect()} == want
+
+    stored = {i: b for i, _, b in books}
+    links = {tuple(r) for r in cat.book_authors.collect() if r.book_id in stored}
+    subjects = [tuple(r) for r in cat.book_subjects.collect()]
+    want = set()
+    for author_id, name in cat.authors.collect():
+        mine = {b for b, a in links if a == author_id}
+        subj = {s for b, s in subjects if b in mine}
+        batches = [stored[b] for b in mine]
+        want.add((author_id, name, len(mine), len(subj),
+                  min(batches) if batches else None, max(batches) if batches else None))
+    assert {tuple(r) for r in Q.author_catalog_stats(cat).collect()} == want
