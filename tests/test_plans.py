@@ -58,3 +58,26 @@ def test_ingested_catalog_passes_its_audit(spark):
                         for t in SCHEMAS})
     audit = catalog_audit(merged).collect()
     assert [r.passed for r in audit] == [True]
+
+
+def test_one_batch_scan_pushes_its_filter(spark):
+    from folio.sources.tables import read_raw_books
+    raw = read_raw_books(spark, data_dir("sf0.001"), [3]).drop("image").select("seq", "title")
+    plan = formatted_plan(raw)
+    assert "EqualTo(batch_id,3)" in plan or "In(batch_id, [3])" in plan
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert schemas and all("image" not in line for line in schemas)
+
+
+def test_stored_titles_are_filtered_not_shuffled_for_a_small_batch(spark):
+    from pyspark.sql import functions as F
+
+    from folio.operators import cleaning as C
+    from folio.session import restrict_to_keys
+    from folio.sources.tables import read_catalog, read_raw_books
+    root = data_dir("sf0.001")
+    raw = read_raw_books(spark, root, [3])
+    titles = C.titled(raw).select(C.normalize_title(F.col("title")).alias("title"))
+    stored = restrict_to_keys(read_catalog(spark, root).books.select("title"), titles, ["title"])
+    plan = formatted_plan(stored)
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
