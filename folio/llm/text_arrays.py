@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 # Blank, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = np.zeros(256, bool)

@@ -41,7 +41,7 @@ ORDINARY_SAMPLE = 10_000
 EXTRA_WORDS = 20
 
 # Words whose value a task remembers.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 _SEPARATORS = np.array([not (48 <= b <= 57 or 97 <= b <= 122 or b >= 128) for b in range(256)])
 _BYTE = np.uint64(8)
