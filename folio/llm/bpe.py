@@ -32,7 +32,7 @@ WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                 r"|\s+(?!\S)|\s+")
 
 # Words a task remembers; a full cache starts anew, which costs time but changes nothing.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 
 
 def byte_alphabet() -> dict[str, int]:
