@@ -91,13 +91,16 @@ def list_literal(arr: Column) -> Column:
     """Render an array of strings as list-literal text: ``['A', "B's"]``.
 
     Items are single-quoted, or double-quoted when they hold an apostrophe,
-    joined by ``', '`` inside square brackets. NULL stays NULL.
+    joined by ``', '`` inside square brackets. A backslash, and a double quote
+    inside double quotes, get a backslash before them. NULL stays NULL.
     """
-    quoted = F.transform(
-        arr,
-        lambda x: F.when(F.instr(x, "'") > 0, F.concat(F.lit('"'), x, F.lit('"')))
-        .otherwise(F.concat(F.lit("'"), x, F.lit("'"))),
-    )
+    def quote(item: Column) -> Column:
+        text = F.replace(item, F.lit("\\"), F.lit("\\\\"))
+        escaped = F.replace(text, F.lit('"'), F.lit('\\"'))
+        return (F.when(F.instr(item, "'") > 0, F.concat(F.lit('"'), escaped, F.lit('"')))
+                .otherwise(F.concat(F.lit("'"), text, F.lit("'"))))
+
+    quoted = F.transform(arr, quote)
     return F.when(arr.isNull(), F.lit(None).cast("string")).otherwise(
         F.concat(F.lit("["), F.array_join(quoted, ", "), F.lit("]")))
 
@@ -108,4 +111,6 @@ def parse_list_literal(col: Column) -> Column:
     Spark's JSON reader accepts single-quoted strings, so this is a plain
     ``from_json``; text that is not a list gives NULL.
     """
-    return F.from_json(col, "array<string>", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    return F.from_json(col, "array<string>", {
+        "allowSingleQuotes": "true", "allowUnquotedControlChars": "true",
+        "allowBackslashEscapingAnyCharacter": "true", "mode": "PERMISSIVE"})

@@ -36,8 +36,10 @@ def _raw_unique(spark: SparkSession, root: str) -> DataFrame:
 # ---- cleaning, row by row over the whole raw table ----
 
 def quarantine_untitled_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows with no usable title (NULL, empty, sentinel), with the reason."""
-    return C.quarantine_untitled(read_table(spark, root, "raw_books").drop("image"))
+    """Raw rows with no usable title (NULL, empty, sentinel), with the reason, written as a table."""
+    from folio.session import materialize
+    return materialize(C.quarantine_untitled(read_table(spark, root, "raw_books").drop("image")),
+                       "quarantine")
 
 
 def normalize_titles(spark: SparkSession, root: str) -> DataFrame:
@@ -158,9 +160,16 @@ def project_books(spark: SparkSession, root: str, batch_id: int | None = None) -
 def _staged(spark, root, batch_id, location, options):
     from folio.plans.ingest import ingest_and_stage
     from folio.session import scratch_path
-    delta, _ = ingest_and_stage(_one_batch(spark, root, batch_id), read_catalog(spark, root),
-                                read_translations(spark, root),
-                                location or scratch_path(spark, "ingest"), options)
+    from folio.sources.store import layered_catalog
+    batch_id = latest_batch(spark, root) if batch_id is None else batch_id
+    # Earlier runs into the same location count as stored; an earlier load of this batch is replaced.
+    catalog = layered_catalog(spark, read_catalog(spark, root), location, before_batch=batch_id)
+    delta, problems = ingest_and_stage(_one_batch(spark, root, batch_id), catalog,
+                                       read_translations(spark, root),
+                                       location or scratch_path(spark, "ingest"), options)
+    rules = [f"{r.table_name}: {r.rule}" for r in problems.distinct().limit(20).collect()]
+    if rules:
+        raise ValueError(f"batch {batch_id} was not loaded; its audit found " + ", ".join(rules))
     return delta.books.drop("batch_id")
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folio.functions.text import (SENTINEL, VERIFY_MARKER, normalize_title, nullify,
+from folio.functions.text import (SENTINEL, normalize_title, nullify,
                                   parse_list_literal, strip_ws, transliterate)
 from folio.functions.values import (clean_rating, extract_year, repair_float_text,
                                     whole_number)
@@ -102,13 +102,8 @@ def nullify_sentinels(raw: DataFrame, keep: Sequence[str] = ("subjects",)) -> Da
     return raw.select(*cols)
 
 
-def verified_flag(marker: Column) -> Column:
-    """The raw verification marker read as a flag: nothing the scraper writes sets it true."""
-    return F.when(marker == VERIFY_MARKER, F.lit(False)).otherwise(F.lit(False))
-
-
-def explode_subjects(raw: DataFrame, cap: int = 10, list_aware: bool = False) -> DataFrame:
-    """Split subject list text into at most ``cap`` positioned fragments: ``seq, pos, fragment``.
+def explode_subjects(raw: DataFrame, cap: int | None = 10, list_aware: bool = False) -> DataFrame:
+    """Split subject list text into at most ``cap`` positioned fragments (None: all).
 
     Default: delete ``[`` and ``]`` and split on every comma, so a comma inside
     a quoted item splits it. ``list_aware`` parses the list literal instead,
@@ -120,8 +115,10 @@ def explode_subjects(raw: DataFrame, cap: int = 10, list_aware: bool = False) ->
         pieces = F.when(parsed.isNotNull(), parsed).otherwise(F.array(subjects))
     else:
         pieces = F.split(F.regexp_replace(subjects, r"[\[\]]", ""), ",", -1)
+    if cap is not None:
+        pieces = F.slice(pieces, 1, cap)
     return (raw.filter(subjects.isNotNull())
-            .select("seq", F.posexplode(F.slice(pieces, 1, cap)).alias("pos", "fragment")))
+            .select("seq", F.posexplode(pieces).alias("pos", "fragment")))
 
 
 def translation_lookup(translations: DataFrame) -> DataFrame:
@@ -147,7 +144,7 @@ def normalize_subjects(fragments: DataFrame, translations: DataFrame,
     translate exactly; 3) fold accented lower-case vowels; 4) delete all but
     ASCII letters, space, apostrophe and ç ï œ Œ; 5) remove up to two
     apostrophes at each end; 6) lower-case and trim. ``fold_after_lower``
-    lower-cases the translation before folding, so accented capitals survive.
+    lower-cases and transliterates the translation first, so no accented letter is lost.
     """
     step1 = transliterate(F.lower(F.col("fragment")))
     stripped = F.regexp_replace(strip_ws(step1), r"""^['"]+|['"]+$""", "")
@@ -155,7 +152,7 @@ def normalize_subjects(fragments: DataFrame, translations: DataFrame,
     translated = translate_column(staged, "_key", translations, out="_name")
     name = F.col("_name")
     if fold_after_lower:
-        name = F.lower(name)
+        name = transliterate(F.lower(name))
     name = F.translate(name, _SUBJECT_FOLD_FROM, _SUBJECT_FOLD_TO)
     name = F.regexp_replace(name, _SUBJECT_DELETE, "")
     name = F.regexp_replace(name, r"^'{1,2}|'{1,2}$", "")

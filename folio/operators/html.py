@@ -71,13 +71,15 @@ class PageParser(HTMLParser):
         self.cover_src: str | None = None
         self._cover_depth: int | None = None
         self._cover_seen = False
+        self._image_seen = False
         self._order = 0
 
     def handle_starttag(self, tag, attrs):
         attr = dict(attrs)
         if (tag, "class", attr.get("class")) == LINK_SELECTOR and attr.get("href") is not None:
             self.links.append(attr["href"])
-        if tag == "img" and self._cover_depth is not None and self.cover_src is None:
+        if tag == "img" and self._cover_depth is not None and not self._image_seen:
+            self._image_seen = True
             self.cover_src = attr.get("src")
         if tag in VOID_TAGS:
             return

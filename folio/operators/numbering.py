@@ -19,12 +19,6 @@ from pyspark.sql import functions as F
 from folio.session import materialize
 
 
-def _partition_count(df: DataFrame) -> int:
-    spark = df.sparkSession
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(shuffle, max(spark.sparkContext.defaultParallelism, 1) * 4))
-
-
 def running_total(df: DataFrame, order: Sequence[str | Column], weight: str | Column | None,
                   name: str, inclusive: bool = True) -> DataFrame:
     """Attach the running total of ``weight`` (1 per row when None) in ``order``.
@@ -37,7 +31,7 @@ def running_total(df: DataFrame, order: Sequence[str | Column], weight: str | Co
     w_col = F.lit(1).cast("long") if weight is None else (
         F.col(weight) if isinstance(weight, str) else weight).cast("long")
     ranged = (df.withColumn("_w", F.coalesce(w_col, F.lit(0).cast("long")))
-              .repartitionByRange(_partition_count(df), *order_cols)
+              .repartitionByRange(*order_cols)
               .withColumn("_part", F.spark_partition_id()))
     ranged = materialize(ranged)
     per_part = ranged.groupBy("_part").agg(F.sum("_w").alias("_part_total"))

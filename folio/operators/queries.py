@@ -34,8 +34,17 @@ def list_members(catalog: Catalog, dim: str, limit: int | None = None) -> DataFr
 
 
 def name_matches(col, name: str):
-    """Equality ignoring case and accents; blanks still count."""
-    return F.collate(col, "UNICODE_CI_AI") == F.collate(F.lit(name), "UNICODE_CI_AI")
+    """Equality ignoring case and accents; blanks still count, and ligatures stay one letter.
+
+    The collation also equates a ligature with its letters, which the number
+    of letters tells apart; only a sharp s is as long as two.
+    """
+    def letters(text):
+        return F.length(F.regexp_replace(F.regexp_replace(text, "[ßẞ]", "ss"), r"\p{M}", ""))
+
+    wanted = F.lit(name)
+    return ((F.collate(col, "UNICODE_CI_AI") == F.collate(wanted, "UNICODE_CI_AI"))
+            & (letters(col) == letters(wanted)))
 
 
 def books_by_member(catalog: Catalog, dim: str, name: str | None = None,

@@ -15,6 +15,7 @@ from folio.catalog import Catalog, init_catalog
 from folio.operators.integrity import audit_delta, catalog_audit
 from folio.operators.quality import extraction_quality_report
 from folio.plans.ingest import IngestOptions, ingest
+from folio.session import materialize
 from folio.sources.store import archive_batches, layered_catalog, read_appended, write_load
 
 
@@ -48,7 +49,7 @@ def backfill(spark: SparkSession, raw: DataFrame, translations: DataFrame, locat
         delta = ingest(raw, base, translations, options)
         write_load(delta, location, load_id=int(first))
     final = layered_catalog(spark, empty, location)
-    return delta_books(spark, location), catalog_audit(final)
+    return delta_books(spark, location), materialize(catalog_audit(final), "catalog-audit")
 
 
 def hourly_refresh(spark: SparkSession, raw_batch: DataFrame, base: Catalog,

@@ -12,7 +12,7 @@ back for the new books only.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ class IngestOptions:
 
     ``corrected`` turns on the evidently intended behaviour: ISBN-13 cells
     holding ten characters move to ISBN-10, a list of authors keeps its first
-    author, subject lists are parsed as lists, accented capitals survive
+    author, subject lists are parsed as lists and kept whole, accented capitals survive
     subject folding, and the missing-value subject links to the unknown member.
     """
 
@@ -41,18 +41,11 @@ class IngestOptions:
     subject_cap: int = 10
     year_range: tuple[int, int] = (1901, 2100)
     corrected: bool = False
-    extra: dict = field(default_factory=dict)
 
 
 CORRECTED = IngestOptions(corrected=True)
 
 
-def stored_max(df: DataFrame, id_col: str) -> int:
-    """The highest stored id (0 when empty): one scalar brought to the driver."""
-    value = df.agg(F.max(id_col)).first()[0]
-    return int(value or 0)
-
-
 def stored_maxima(catalog: Catalog) -> dict[str, int]:
     """The highest stored id of books and of each dimension, in one job (four scalars)."""
     parts = [catalog.books.agg(F.max("book_id").alias("m")).select(F.lit("books").alias("t"), "m")]
@@ -69,16 +62,20 @@ def _clean_new_rows(rows: DataFrame, options: IngestOptions) -> DataFrame:
     """Typed book columns and cleaned names for the new books' raw rows."""
     lo, hi = options.year_range
     out = C.normalize_names(rows)
-    out = C.nullify_sentinels(out)
+    # A title is normalized by now: lower-case sentinel text in it was a real title.
+    out = C.nullify_sentinels(out, keep=("subjects", "title"))
     out = (out.withColumn("rating", clean_rating(F.col("rating")))
            .withColumn("pub_year", extract_year(F.col("pub_date"), lo, hi))
            .withColumn("page_count", C.page_count_value(F.col("page_count"))))
     if options.corrected:
-        ten = F.length(F.col("isbn_13")) == 10
-        out = (out.withColumn("isbn_10", F.when(F.col("isbn_10").isNull() & ten, F.col("isbn_13"))
-                              .otherwise(F.col("isbn_10")))
-               .withColumn("isbn_13", F.when(ten, F.lit(None).cast("string"))
-                           .otherwise(F.col("isbn_13"))))
+        # A ten-character ISBN-13 moves to the first empty place; with none it stays.
+        ten = F.coalesce(F.length("isbn_13") == 10, F.lit(False))
+        to_10 = ten & F.col("isbn_10").isNull()
+        to_default = ten & ~to_10 & F.col("isbn_default").isNull()
+        out = out.withColumns({
+            "isbn_10": F.when(to_10, F.col("isbn_13")).otherwise(F.col("isbn_10")),
+            "isbn_default": F.when(to_default, F.col("isbn_13")).otherwise(F.col("isbn_default")),
+            "isbn_13": F.when(~to_10 & ~to_default, F.col("isbn_13"))})
         authors = parse_list_literal(F.col("author_name"))
         first = F.when(F.col("author_name").startswith("["), F.try_element_at(authors, F.lit(1)))
         out = out.withColumn("author_name", F.coalesce(first, F.col("author_name")))
@@ -124,8 +121,9 @@ def ingest_stages(raw: DataFrame, catalog: Catalog, translations: DataFrame,
             new_rows.select("batch_id", "seq", "book_id", name_col), name_col,
             K.dimension_lookup(table, id_col, name_col), maxima[dim])
 
-    # Subjects: up to ten fragments per book, normalized, remapped, deduplicated.
-    fragments = C.explode_subjects(new_rows.select("seq", "subjects"), options.subject_cap,
+    # Subjects: fragments (at most ten by the historical rule), normalized, remapped, deduplicated.
+    fragments = C.explode_subjects(new_rows.select("seq", "subjects"),
+                                   None if options.corrected else options.subject_cap,
                                    list_aware=options.corrected)
     names = C.normalize_subjects(fragments, translations, fold_after_lower=options.corrected)
     pairs = C.dedupe_subjects(C.remap_subjects(names, options.subject_rules))

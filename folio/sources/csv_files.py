@@ -34,24 +34,24 @@ READ_OPTIONS = {
     "nullValue": "\u0001",
 }
 
-# Interchange file name and header (column order) of each staged table, with our column names.
+# Folder name and interchange header (column order) of each staged table, with our column names.
 STAGED_FILES = {
-    "books": ("table_livres", [
+    "books": ("books", [
         ("livre_id", "book_id"), ("livre_nom", "title"), ("livre_nombre_de_pages", "page_count"),
         ("livre_note", "rating"), ("ISBN_10", "isbn_10"), ("ISBN_13", "isbn_13"),
         ("ISBN_defaut", "isbn_default"), ("ISBN_verifie", "isbn_verified"),
         ("livre_date", "pub_year")]),
-    "authors": ("table_auteurs", [("auteur_nom", "author_name"), ("auteur_id", "author_id")]),
-    "publishers": ("table_editeurs", [("editeur_id", "publisher_id"),
+    "authors": ("authors", [("auteur_nom", "author_name"), ("auteur_id", "author_id")]),
+    "publishers": ("publishers", [("editeur_id", "publisher_id"),
                                       ("editeur_nom", "publisher_name")]),
-    "subjects": ("table_thematiques", [("thematique_nom", "subject_name"),
+    "subjects": ("subjects", [("thematique_nom", "subject_name"),
                                        ("thematique_id", "subject_id")]),
-    "book_authors": ("table_auteurs_livres", [("livre_id", "book_id"), ("auteur_id", "author_id")]),
-    "book_publishers": ("table_editeurs_livres", [("editeur_id", "publisher_id"),
+    "book_authors": ("book_authors", [("livre_id", "book_id"), ("auteur_id", "author_id")]),
+    "book_publishers": ("book_publishers", [("editeur_id", "publisher_id"),
                                                   ("livre_id", "book_id")]),
-    "book_subjects": ("table_thematiques_livres", [("livre_id", "book_id"),
+    "book_subjects": ("book_subjects", [("livre_id", "book_id"),
                                                    ("thematique_id", "subject_id")]),
-    "covers": ("table_images", [("image", "image"), ("image_id", "book_id")]),
+    "covers": ("covers", [("image", "image"), ("image_id", "book_id")]),
 }
 
 

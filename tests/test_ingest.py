@@ -123,3 +123,22 @@ def test_stage_writes_audited_deltas_and_nothing_when_empty(spark, scratch):
     _, failed = ingest_and_stage(bad, base, tr, os.path.join(scratch, "bad"))
     assert failed.count() > 0
     assert not path_exists(spark, os.path.join(scratch, "bad"))
+
+
+def test_an_upper_case_sentinel_is_a_title_and_no_isbn_is_lost(spark):
+    """Made-up rows: a book titled INDISPONIBLE, and ten-character values in the ISBN-13 column."""
+    from .rows import NA, RAW_SCHEMA, _row
+    short = "2070360024"
+    rows = [_row(1, 20, "INDISPONIBLE"), _row(2, 20, "a", isbns=(NA, short, NA)),
+            _row(3, 20, "b", isbns=("2070000001", short, NA)),
+            _row(4, 20, "c", isbns=("2070000001", short, "x"), subjects=str([f"s{c}" for c in
+                                                                          "abcdefghijklm"]))]
+    delta = ingest(spark.createDataFrame(rows, RAW_SCHEMA), stored_catalog(spark),
+                   translations(spark), CORRECTED)
+    books = {r.title: r for r in delta.books.collect()}
+    assert set(books) == {"indisponible", "a", "b", "c"}
+    found = {t: (r.isbn_10, r.isbn_13, r.isbn_default) for t, r in books.items()}
+    assert found["a"] == (short, None, None)
+    assert found["b"] == ("2070000001", None, short)
+    assert found["c"] == ("2070000001", short, "x")
+    assert delta.book_subjects.where(f"book_id = {books['c'].book_id}").count() == 13
