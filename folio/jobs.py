@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.catalog import BOOK_COLUMNS
+from folio.catalog import BOOK_COLUMNS, DIMENSIONS
 from folio.operators import cleaning as C
 from folio.operators import keys as K
-from folio.plans.ingest import CORRECTED, IngestOptions, ingest, ingest_stages, resolved_members
+from folio.operators import upkeep as U
+from folio.plans.ingest import (CORRECTED, IngestOptions, clean_fields, ingest, ingest_stages,
+                                resolved_members)
 from folio.sources.tables import (read_catalog, read_raw_books, read_table, read_translations,
                                   unique_rows)
 
@@ -552,3 +554,65 @@ def hourly_catalog_refresh(spark: SparkSession, root: str) -> DataFrame:
     location = scratch_path(spark, "catalog")
     return hourly_refresh(spark, batch, read_catalog(spark, root), read_translations(spark, root),
                           location, scratch_path(spark, "archive"), scratch_path(spark, "staged"))
+
+
+# ---- upkeep of the stored catalog ----
+
+def subject_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """For every pair of subjects, the number of stored books linked to both."""
+    return U.subject_cooccurrence(read_catalog(spark, root))
+
+
+def top_rated_by_subject(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best-rated stored books of every subject."""
+    return U.top_rated_by_subject(read_catalog(spark, root), read_table(spark, root, "raw_books"))
+
+
+def refresh_stored_books(spark: SparkSession, root: str) -> DataFrame:
+    """Stored books with their gaps filled from all scrapes of the same title."""
+    raw = read_table(spark, root, "raw_books").drop("image", "subjects")
+    cleaned = clean_fields(raw, IngestOptions())
+    return U.refresh_books(read_catalog(spark, root), cleaned)
+
+
+def verify_isbns(spark: SparkSession, root: str) -> DataFrame:
+    """Check digits and sharing of all stored ISBNs; writes the books with the verified flag."""
+    from folio.session import materialize
+    books = materialize(U.verify_isbns(read_catalog(spark, root)), "verified-books")
+    return books.select("book_id", "valid", "invalid", "shared", "isbn_verified")
+
+
+def merge_duplicate_members(spark: SparkSession, root: str) -> DataFrame:
+    """Members stored under several spellings and the one that stays; writes the merged tables."""
+    from folio.session import materialize
+    catalog = read_catalog(spark, root)
+    merges = materialize(U.member_merges(catalog), "member-merges")
+    merged = U.merge_members(catalog, merges)
+    for dim, (_, _, bridge) in DIMENSIONS.items():
+        materialize(getattr(merged, dim), f"merged-{dim}")
+        materialize(getattr(merged, bridge), f"merged-{bridge}")
+    return merges
+
+
+def export_book_documents(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """One JSON document per stored book with its names and cover, written and read back.
+
+    The documents go to the new folder ``path``, by default one under the checkpoint folder.
+    """
+    from folio.session import scratch_path
+    documents = U.book_documents(read_catalog(spark, root))
+    path = path or scratch_path(spark, "book-documents")
+    documents.write.json(path)
+    return spark.read.schema(documents.schema).json(path)
+
+
+def urls_to_refetch(spark: SparkSession, root: str) -> DataFrame:
+    """Listing and book urls that are known but were never fetched with success."""
+    from folio.operators.extraction import urls_to_refetch as lost
+    return lost(read_table(spark, root, "web_pages"))
+
+
+def untranslated_subjects(spark: SparkSession, root: str) -> DataFrame:
+    """Scraped subject texts that the translation table lacks, with their number of uses."""
+    fragments = C.explode_subjects(_raw_unique(spark, root).select("seq", "subjects"))
+    return C.untranslated_subjects(fragments, read_translations(spark, root))

@@ -136,6 +136,19 @@ def translate_column(df: DataFrame, col: str, translations: DataFrame, out: str
             .drop("_src", "target_text"))
 
 
+def translatable_subject(fragment: Column) -> Column:
+    """The text by which a subject fragment is looked up in the translation table."""
+    return F.regexp_replace(strip_ws(transliterate(F.lower(fragment))), r"""^['"]+|['"]+$""", "")
+
+
+def untranslated_subjects(fragments: DataFrame, translations: DataFrame) -> DataFrame:
+    """Subject texts without a translation and how often each occurs: ``source_text, uses``."""
+    return (fragments.select(translatable_subject(F.col("fragment")).alias("source_text"))
+            .where(~F.col("source_text").isin("", SENTINEL))
+            .groupBy("source_text").agg(F.count(F.lit(1)).alias("uses"))
+            .join(translations.select("source_text"), "source_text", "left_anti"))
+
+
 def normalize_subjects(fragments: DataFrame, translations: DataFrame,
                        fold_after_lower: bool = False) -> DataFrame:
     """Fragments to normalized French subject names: ``seq, pos, subject_name``.
@@ -146,9 +159,7 @@ def normalize_subjects(fragments: DataFrame, translations: DataFrame,
     apostrophes at each end; 6) lower-case and trim. ``fold_after_lower``
     lower-cases and transliterates the translation first, so no accented letter is lost.
     """
-    step1 = transliterate(F.lower(F.col("fragment")))
-    stripped = F.regexp_replace(strip_ws(step1), r"""^['"]+|['"]+$""", "")
-    staged = fragments.select("seq", "pos", stripped.alias("_key"))
+    staged = fragments.select("seq", "pos", translatable_subject(F.col("fragment")).alias("_key"))
     translated = translate_column(staged, "_key", translations, out="_name")
     name = F.col("_name")
     if fold_after_lower:

@@ -51,17 +51,45 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], value_co
         *keys, *[F.col(f"_latest.{c}").alias(c) for c in list(order) + list(value_cols)])
 
 
+def result_links(web_pages: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Every result link of every fetched listing: ``listing_page_id, position, url``."""
+    parsed = parse_pages(listing_pages(web_pages).select("page_id", "html"))
+    links = parsed.select(F.col("page_id").alias("listing_page_id"),
+                          F.posexplode("links").alias("_pos", "href"))
+    return links.select("listing_page_id", (F.col("_pos") + 1).cast("int").alias("position"),
+                        F.concat(F.lit(base_url), F.col("href")).alias("url"))
+
+
+def urls_to_refetch(web_pages: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Known urls that were never fetched with success, by ``kind`` and ``url``.
+
+    Known are all urls ever asked for and, as books, all targets of result
+    links. ``attempts`` counts the fetches, ``last_status`` and
+    ``last_fetched_at`` tell of the latest one, ``links`` counts result links.
+    """
+    tried = web_pages.groupBy("kind", "url").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.max(F.struct("fetched_at", "page_id", "status")).alias("_last"),
+        F.max(F.col("status") == 200).alias("_fetched"))
+    linked = (result_links(web_pages, base_url).where("url is not null")
+              .groupBy("url").agg(F.count(F.lit(1)).alias("links"))
+              .select(F.lit("book").alias("kind"), "url", "links"))
+    none = F.lit(0).cast("long")
+    return (tried.join(linked, ["kind", "url"], "full")
+            .where(~F.coalesce("_fetched", F.lit(False)))
+            .select("kind", "url", F.coalesce("attempts", none).alias("attempts"),
+                    F.col("_last.status").alias("last_status"),
+                    F.col("_last.fetched_at").alias("last_fetched_at"),
+                    F.coalesce("links", none).alias("links")))
+
+
 def crawl_listing_links(web_pages: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Every result link of every listing, in page order, paired with its fetched book page.
 
     ``listing_page_id, position, url, page_id``; repeated links all stay; a link
     whose url has no 200 book fetch is dropped; the latest such fetch wins.
     """
-    parsed = parse_pages(listing_pages(web_pages).select("page_id", "html"))
-    links = parsed.select(F.col("page_id").alias("listing_page_id"),
-                          F.posexplode("links").alias("_pos", "href"))
-    links = links.select("listing_page_id", (F.col("_pos") + 1).cast("int").alias("position"),
-                         F.concat(F.lit(base_url), F.col("href")).alias("url"))
+    links = result_links(web_pages, base_url)
     targets = latest_by(book_pages(web_pages), ["url"], ["fetched_at", "page_id"], [])
     return links.join(targets.select("url", "page_id"), "url").select(
         "listing_page_id", "position", "url", "page_id")

@@ -58,8 +58,8 @@ def stored_maxima(catalog: Catalog) -> dict[str, int]:
     return {t: int(m or 0) for t, m in union.collect()}
 
 
-def _clean_new_rows(rows: DataFrame, options: IngestOptions) -> DataFrame:
-    """Typed book columns and cleaned names for the new books' raw rows."""
+def clean_fields(rows: DataFrame, options: IngestOptions) -> DataFrame:
+    """Typed book columns and cleaned names of raw rows."""
     lo, hi = options.year_range
     out = C.normalize_names(rows)
     # A title is normalized by now: lower-case sentinel text in it was a real title.
@@ -111,7 +111,7 @@ def ingest_stages(raw: DataFrame, catalog: Catalog, translations: DataFrame,
     new_keys = materialize(numbered.filter("is_new").select("batch_id", "seq", "book_id", "title"))
 
     fields = rows.drop("title", "batch_id", "run_ts", "scraped_at")
-    new_rows = materialize(_clean_new_rows(new_keys.join(fields, "seq"), options))
+    new_rows = materialize(clean_fields(new_keys.join(fields, "seq"), options))
 
     resolved, members = {}, {}
     for dim in ("authors", "publishers"):
