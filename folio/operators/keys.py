@@ -117,18 +117,17 @@ def resolve_members(rows: DataFrame, name_col: str, lookup: DataFrame, base_max:
     base = base_max if isinstance(base_max, Column) else F.lit(base_max)
     new_members = number_rows(first, order, "member_id", start=base.cast("long") + 1).select(
         "first_batch", "member_id", "name")
-    stored = lookup.select(F.col("name").alias("_sname"), F.col("member_id").alias("_sid"))
-    fresh = new_members.select(F.col("name").alias("_nname"), F.col("member_id").alias("_nid"),
-                               F.col("first_batch").alias("_nbatch"))
-    resolved = (rows.join(stored, rows[name_col] == stored["_sname"], "left")
-                .join(fresh, rows[name_col] == fresh["_nname"], "left"))
-    member = F.coalesce(F.col("_sid"), F.col("_nid"))
+    # Stored and new names in one lookup: with a single join, Spark can split a hot name.
+    known = lookup.select(F.col("name").alias("_name"), F.col("member_id").alias("_id"),
+                          F.lit(None).cast("long").alias("_new_in")).union(
+        new_members.select("name", "member_id", F.col("first_batch").cast("long")))
+    resolved = rows.join(known, F.col(name_col) == F.col("_name"), "left")
+    member = F.col("_id")
     if null_id is not None:
         member = F.when(F.col(name_col).isNull(), F.lit(null_id).cast("long")).otherwise(member)
     resolved = resolved.withColumn("member_id", member.cast("long")).withColumn(
-        "is_new", F.col("_sid").isNull() & F.col("_nid").isNotNull()
-        & (F.col("batch_id") == F.col("_nbatch")))
-    resolved = resolved.drop("_sname", "_sid", "_nname", "_nid", "_nbatch")
+        "is_new", F.coalesce(F.col("batch_id") == F.col("_new_in"), F.lit(False)))
+    resolved = resolved.drop("_name", "_id", "_new_in")
     return resolved, new_members.withColumnRenamed("first_batch", "batch_id")
 
 

@@ -143,9 +143,9 @@ def archive_batches(raw: DataFrame, folder: str, delta: Catalog | None = None) -
     unique = materialize(raw.dropDuplicates(["seq"]).join(stamps, "batch_id"))
 
     def write(df: DataFrame, name: str) -> None:
-        # Cluster rows by stamp first, so each stamp's folder gets few files and
-        # no task keeps a writer open for every stamp.
-        (df.repartition("stamp").write.mode("overwrite")
+        # Cluster rows by stamp first, so each stamp's folder gets few files and no task
+        # keeps a writer open for every stamp; a large batch is split over several tasks.
+        (df.hint("rebalance", "stamp").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("stamp")
          .parquet(os.path.join(folder, name)))
 
