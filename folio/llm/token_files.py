@@ -13,6 +13,7 @@ not stored. An empty table gives no file.
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -33,6 +34,12 @@ FILE_IDS = 1 << 24
 # Words a task remembers; a full cache starts anew, which costs time but changes nothing.
 CACHED_WORDS = 400_000
 
+# Unknown words handed to the library as one string; it is slower on single words and long strings.
+WORDS_PER_STRING = 32
+
+# Two blanks in a row, one of them a space, or a blank at the end.
+_UNEVEN = re.compile(r" \s|\s(?: |\Z)")
+
 MANIFEST = "task long, part long, path string, n_docs long, n_ids long"
 
 
@@ -65,7 +72,10 @@ class TextEncoder:
         if len(self.known) + len(parts) > CACHED_WORDS:
             self.known.clear()
         parts = list(parts)
-        ids = self._encode(" " + " ".join(parts))
+        coded = self.tokenizer.encode_batch_fast(
+            [" " + " ".join(parts[i:i + WORDS_PER_STRING])
+             for i in range(0, len(parts), WORDS_PER_STRING)], add_special_tokens=False)
+        ids = np.concatenate([np.array(c.ids, self.dtype) for c in coded])
         ends = np.searchsorted(np.cumsum(self.lengths[ids]),
                                np.cumsum([len(p.encode()) + 1 for p in parts]), "left") + 1
         data, width = ids.tobytes(), self.dtype.itemsize
@@ -75,7 +85,7 @@ class TextEncoder:
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
         cut = [self._parts(t) for t in texts]
-        needed = {p for parts in cut if parts for p in parts}
+        needed = set().union(*filter(None, cut))
         unknown = needed - self.known.keys()
         if unknown:
             if len(self.known) + len(unknown) > CACHED_WORDS:
@@ -88,10 +98,9 @@ class TextEncoder:
     @staticmethod
     def _parts(text: str) -> list[str] | None:
         """Parts that each follow a space, or None for a text to be encoded whole."""
-        if not text.startswith(" "):
+        if not text.startswith(" ") or _UNEVEN.search(text):
             return None
-        parts = text[1:].split(" ")
-        return None if any(not p or p[0].isspace() or p[-1].isspace() for p in parts) else parts
+        return text[1:].split(" ")
 
 
 @lru_cache(maxsize=2)
