@@ -160,6 +160,7 @@ def project_books(spark: SparkSession, root: str, batch_id: int | None = None) -
 
 
 def _staged(spark, root, batch_id, location, options):
+    from folio.operators.integrity import require_clean
     from folio.plans.ingest import ingest_and_stage
     from folio.session import scratch_path
     from folio.sources.store import layered_catalog
@@ -169,9 +170,7 @@ def _staged(spark, root, batch_id, location, options):
     delta, problems = ingest_and_stage(_one_batch(spark, root, batch_id), catalog,
                                        read_translations(spark, root),
                                        location or scratch_path(spark, "ingest"), options)
-    rules = [f"{r.table_name}: {r.rule}" for r in problems.distinct().limit(20).collect()]
-    if rules:
-        raise ValueError(f"batch {batch_id} was not loaded; its audit found " + ", ".join(rules))
+    require_clean(problems, f"batch {batch_id}")
     return delta.books.drop("batch_id")
 
 

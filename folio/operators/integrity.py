@@ -187,10 +187,16 @@ def audit_delta(catalog: Catalog, delta: Catalog) -> DataFrame:
                                   getattr(delta, bridge), [id_col])
         merged[name] = stored.unionByName(getattr(delta, name).select(*cols))
     view = delta.with_tables(**merged)
-    keys = check_keys(delta).filter(F.col("table_name").isin(
-        "books", "book_authors", "book_publishers", "book_subjects", "covers"))
-    return (keys.select("table_name", "rule")
+    return (check_keys(delta).select("table_name", "rule")
             .unionByName(check_domains(delta).select("table_name", "rule"))
             .unionByName(check_foreign_keys(view).select(
                 F.col("bridge").alias("table_name"),
                 F.concat(F.lit("orphan_"), F.col("side")).alias("rule"))))
+
+
+def require_clean(problems: DataFrame, what: str) -> None:
+    """Raise ``ValueError`` with the broken rules when an audit found any."""
+    rules = [f"{r.table_name}: {r.rule}" for r in
+             problems.select("table_name", "rule").distinct().limit(20).collect()]
+    if rules:
+        raise ValueError(f"{what} was not loaded; its audit found " + ", ".join(rules))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.catalog import Catalog, init_catalog
-from folio.operators.integrity import audit_delta, catalog_audit
+from folio.operators.integrity import audit_delta, catalog_audit, require_clean
 from folio.operators.quality import extraction_quality_report
 from folio.plans.ingest import IngestOptions, ingest
 from folio.session import materialize
@@ -35,7 +35,8 @@ def backfill(spark: SparkSession, raw: DataFrame, translations: DataFrame, locat
     """Rebuild the catalog under ``location`` from every raw batch.
 
     Returns the final books (with batch, author and publisher ids) and the
-    audit of the final catalog. Running it twice writes the same partitions.
+    audit of the final catalog. Running it twice writes the same partitions. A
+    delta that fails its audit raises ``ValueError`` and isn't written.
     """
     seed = init_catalog(spark)
     seed_delta = Catalog(**{name: df.withColumn("batch_id", F.lit(-1).cast("long"))
@@ -47,6 +48,7 @@ def backfill(spark: SparkSession, raw: DataFrame, translations: DataFrame, locat
         # The seeded catalog only: a rerun neither sees nor reads its earlier load.
         base = layered_catalog(spark, empty, location, before_batch=int(first))
         delta = ingest(raw, base, translations, options)
+        require_clean(audit_delta(base, delta), "the backfill")
         write_load(delta, location, load_id=int(first))
     final = layered_catalog(spark, empty, location)
     return delta_books(spark, location), materialize(catalog_audit(final), "catalog-audit")

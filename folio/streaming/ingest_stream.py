@@ -7,7 +7,9 @@ catalog tables themselves hold the rest of the state:
 * ingestion: every micro-batch ingests its new batches against the catalog as
   stored *before* the lowest of them and rewrites exactly their partitions, so
   a micro-batch replayed after a failure recomputes the same rows; batches
-  already loaded (a file delivered twice) are skipped. Grouping of batches
+  already loaded (a file delivered twice) are skipped. A batch must arrive
+  whole: new rows of a loaded batch stop the stream with an error, as does a
+  delta that fails its audit, so no row is lost in silence. Grouping of batches
   into triggers does not change the result, because ``ingest`` gives the same
   ids for many batches at once as for one after another.
 * quality: rows are kept once per ``seq`` in a compact table of missing-value
@@ -27,12 +29,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folio.catalog import Catalog
+from folio.operators.integrity import audit_delta, require_clean
 from folio.operators.quality import completeness, missing_flags, missing_report
 from folio.plans.ingest import IngestOptions, ingest
 from folio.session import broadcast_if_small
 from folio.sources.store import layered_catalog, path_exists, write_load
 
 PROGRESS_TABLE = "_loaded_batches"
+ROWS_TABLE = "_loaded_rows"
 
 
 def _loaded(spark: SparkSession, location: str) -> DataFrame:
@@ -43,11 +47,25 @@ def _loaded(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _refuse_late_rows(again: DataFrame, location: str) -> None:
+    """Raise ``ValueError`` when rows of loaded batches weren't among those loaded."""
+    batches = [r[0] for r in again.select("batch_id").distinct().collect()]
+    if not batches:
+        return
+    rows = (again.sparkSession.read.schema("batch_id long, seq long")
+            .parquet(os.path.join(location, ROWS_TABLE)).filter(F.col("batch_id").isin(batches)))
+    late = again.select("batch_id", "seq").subtract(rows).groupBy("batch_id").count()
+    found = [f"{r['count']} of batch {r.batch_id}" for r in late.limit(20).collect()]
+    if found:
+        raise ValueError("rows came after their batch was loaded: " + ", ".join(found))
+
+
 def ingest_micro_batch(raw: DataFrame, base: Catalog, translations: DataFrame, location: str,
                        options: IngestOptions = IngestOptions()) -> None:
     """Load the raw batches of one micro-batch into the catalog under ``location``."""
     spark = raw.sparkSession
     loaded = _loaded(spark, location)
+    _refuse_late_rows(raw.select("batch_id", "seq").join(loaded, "batch_id", "left_semi"), location)
     fresh = raw.join(loaded, "batch_id", "left_anti")
     batches = [r[0] for r in fresh.select("batch_id").distinct().collect()]
     if not batches:
@@ -61,7 +79,9 @@ def ingest_micro_batch(raw: DataFrame, base: Catalog, translations: DataFrame, l
     else:
         state = layered_catalog(spark, base, location, skip_load=min(batches))
     delta = ingest(fresh, state, translations, options)
+    require_clean(audit_delta(state, delta), f"the load of batch {min(batches)}")
     write_load(delta, location, load_id=min(batches))
+    fresh.select("batch_id", "seq").write.mode("append").parquet(os.path.join(location, ROWS_TABLE))
     spark.createDataFrame([(b,) for b in batches], "batch_id long").write.mode("append").parquet(
         os.path.join(location, PROGRESS_TABLE))
 

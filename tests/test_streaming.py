@@ -80,3 +80,26 @@ def test_stream_restart_after_partial_load(spark, scratch, monkeypatch):
     want = ingest(raw, stored_catalog(spark), translations(spark)).books
     cols = [f.name for f in SCHEMAS["books"].fields] + ["batch_id"]
     assert catalog_rows(spark, clean)["books"] == sorted(map(tuple, want.select(*cols).collect()))
+
+
+def test_rows_after_their_batch_stop_the_stream(spark, scratch):
+    raw, base, tr = raw_frame(spark), stored_catalog(spark), translations(spark)
+    batch = raw.filter(F.col("batch_id") == 11)
+    S.ingest_micro_batch(batch.filter("seq != 10"), base, tr, scratch)
+    before = catalog_rows(spark, scratch)
+    S.ingest_micro_batch(batch.filter("seq != 10"), base, tr, scratch)  # delivered twice
+    with pytest.raises(ValueError, match="1 of batch 11"):
+        S.ingest_micro_batch(batch, base, tr, scratch)
+    assert catalog_rows(spark, scratch) == before
+
+
+def test_stream_refuses_a_delta_that_fails_its_audit(spark, scratch, monkeypatch):
+    def with_repeated_member(*args):
+        delta = ingest(*args)
+        return delta.with_tables(authors=delta.authors.union(delta.authors))
+
+    monkeypatch.setattr(S, "ingest", with_repeated_member)
+    raw = raw_frame(spark).filter(F.col("batch_id") == 11)
+    with pytest.raises(ValueError, match="authors: duplicate_key"):
+        S.ingest_micro_batch(raw, stored_catalog(spark), translations(spark), scratch)
+    assert not os.listdir(scratch)
