@@ -36,6 +36,18 @@ SORTED_BYTES = 1 << 21
 _PLACE_BITS = np.uint64(24)
 
 
+def _least_places(hashes: np.ndarray, reach: int) -> np.ndarray:
+    """Place of the smallest of each ``reach`` hashes in a row, at most 2**_PLACE_BITS in all."""
+    places = np.arange(len(hashes), dtype=np.uint64)
+    least, size = (hashes >> _PLACE_BITS << _PLACE_BITS) | places, 1
+    while size * 2 <= reach:
+        least = np.minimum(least[:-size], least[size:])
+        size *= 2
+    if size < reach:
+        least = np.minimum(least[:size - reach], least[reach - size:])
+    return (least & np.uint64((1 << int(_PLACE_BITS)) - 1)).astype(np.int64)
+
+
 def find_segments(texts: Texts) -> tuple[np.ndarray, ...]:
     """Segments of strings with one anchor: anchor hash, first string, number of strings."""
     n, reach = len(texts.data), LENGTH - PIECE + 1
@@ -44,17 +56,15 @@ def find_segments(texts: Texts) -> tuple[np.ndarray, ...]:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     places = np.arange(n - PIECE + 1)
     hashes = texts.hashes(places, places + PIECE)
-    least, size = (hashes >> _PLACE_BITS << _PLACE_BITS) | places.astype(np.uint64), 1
-    while size * 2 <= reach:
-        least = np.minimum(least[:-size], least[size:])
-        size *= 2
-    if size < reach:
-        least = np.minimum(least[:size - reach], least[reach - size:])
+    # A long text is taken in overlapping blocks, each with places that fit below the hash.
+    block = 1 << int(_PLACE_BITS)
+    least = np.concatenate([_least_places(hashes[at:at + block], reach) + at for at in range(
+        0, len(hashes) - reach + 1, block - reach + 1)])
     # Strings that lie within one text.
     begins, ends = texts.starts[:-1][sizes >= LENGTH], texts.starts[1:][sizes >= LENGTH]
     counts = ends - begins - LENGTH + 1
     strings = np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-    anchors = (least[strings] & np.uint64((1 << int(_PLACE_BITS)) - 1)).astype(np.int64)
+    anchors = least[strings]
     first = np.flatnonzero(np.r_[True, (np.diff(anchors) != 0) | (np.diff(strings) != 1)])
     return (hashes[anchors[first]], strings[first],
             np.diff(np.r_[first, len(strings)]))
