@@ -33,14 +33,13 @@ class RepetitionRules:
     """Limits of the verdict.
 
     A text is rejected when repeats of at least ``min_repeat`` words cover
-    more than ``max_covered`` of its words, or when its longest repeat has at
-    least ``min_longest`` words and more than ``max_longest`` of all words.
+    more than ``max_covered`` of its words, or when its longest repeat has
+    more than ``max_longest`` words, however long the text is.
     """
 
     min_repeat: int = 13
-    max_covered: float = 0.25
-    min_longest: int = 50
-    max_longest: float = 0.2
+    max_covered: float = 0.15
+    max_longest: int = 200
 
 
 def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,8 +142,7 @@ def measure(texts: Texts, rules: RepetitionRules) -> dict[str, np.ndarray]:
     longest = np.zeros(texts.count, np.int64)
     np.maximum.at(longest, words.text_of, repeats)
     failed = (n_words < 20) | (100 * n_repeat > 30 * n_words)
-    rejected = (fraction > rules.max_covered) | (
-        (longest >= rules.min_longest) & (longest > rules.max_longest * n_words))
+    rejected = (fraction > rules.max_covered) | (longest > rules.max_longest)
     return {
         "n_words": n_words,
         "word_chars": sums_by_text(characters[words.ends] - characters[words.begins],
