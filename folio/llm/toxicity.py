@@ -156,15 +156,19 @@ class ClassModels:
         return (sums_by_text(values[inverse], words.firsts)
                 / (np.diff(words.firsts) + EXTRA_WORDS))
 
-    def calibrate(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
-        """Fit the logistic curve from evidence to probability (Newton's method, damped)."""
+    def calibrate(self, evidence: np.ndarray, toxic: np.ndarray, stands_for: np.ndarray) -> None:
+        """Fit the logistic curve from evidence to probability (Newton's method, damped).
+
+        ``stands_for`` has the number of labelled texts that each text represents.
+        """
+        share = stands_for / max(stands_for.mean(), 1) if len(stands_for) else stands_for
         x = np.stack([evidence, np.ones(len(evidence))], 1)
         weights = np.zeros(2)
         for _ in range(50):
             p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
             # A small penalty keeps the slope finite where the classes don't overlap.
-            slope = x.T @ (toxic - p) - 0.01 * weights
-            bend = (x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2)
+            slope = x.T @ (share * (toxic - p)) - 0.01 * weights
+            bend = (x * (share * p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2)
             weights += np.linalg.solve(bend, slope)
         self.slope, self.offset = map(float, weights)
 
@@ -174,25 +178,34 @@ class ClassModels:
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def _sample(labels: DataFrame) -> DataFrame:
-    """Labelled ids in an order that depends on the id alone, up to the bound of each class."""
+def _sample(labels: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Labelled ids in an order that depends on the id alone, up to the bound of each class.
+
+    Also returns how many labelled ids each of them stands for, ordinary and toxic.
+    """
     known = (labels.where("toxic in (0, 1) and doc_id is not null")
              .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
     mixed = F.xxhash64("doc_id")
-    return known.where("toxic = 1").orderBy(mixed).limit(TOXIC_SAMPLE).union(
+    sample = known.where("toxic = 1").orderBy(mixed).limit(TOXIC_SAMPLE).union(
         known.where("toxic = 0").orderBy(mixed).limit(ORDINARY_SAMPLE))
+    sizes = dict(known.groupBy("toxic").count().collect())
+    return sample, np.array([max(1, sizes.get(0, 0) / ORDINARY_SAMPLE),
+                             max(1, sizes.get(1, 0) / TOXIC_SAMPLE)])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ClassModels | None:
     """Learn the models from the labelled documents (``labels``: ``doc_id``, ``toxic``).
 
     At most ``TOXIC_SAMPLE`` and ``ORDINARY_SAMPLE`` documents are used, each
-    with its whole text; a quarter of them only for the logistic curve.
+    with its whole text; a quarter of them only for the logistic curve. There
+    each class has the weight it has among all labels, so scores don't shift
+    where the bounds change the mix.
     Returns None when one class is missing.
     """
     ship_package(docs.sparkSession)
     # The sample is bounded by its parameters, so it can be sent to all tasks.
-    sample = (docs.select("doc_id", "text").join(F.broadcast(_sample(labels)), "doc_id")
+    chosen, stands_for = _sample(labels)
+    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
               .withColumn("apart", F.pmod(F.crc32(F.concat(F.lit("fit "), F.col("doc_id").cast(
                   "string"))), F.lit(4)) == 0))
 
@@ -226,7 +239,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ClassModels | None:
                 "toxic": batch.column("toxic")})
 
     seen = sample.where("apart").mapInArrow(weigh, "evidence double, toxic int").toArrow()
-    models.calibrate(seen["evidence"].to_numpy(), seen["toxic"].to_numpy())
+    toxic = seen["toxic"].to_numpy()
+    models.calibrate(seen["evidence"].to_numpy(), toxic, stands_for[toxic])
     return models
 
 

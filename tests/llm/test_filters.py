@@ -112,6 +112,17 @@ def test_toxicity_on_held_out_texts(spark, odd, nothing):
     assert score_toxicity(odd, None).where("score != 0").count() == 0
 
 
+def test_toxicity_keeps_the_share_of_toxic_texts_beyond_the_bounds(spark, monkeypatch):
+    # The made-up labels have nothing to do with the texts, so each score is about the share of 1.
+    docs = spark.createDataFrame([(i, prose(i, 60), "", "", "") for i in range(1000)], SCHEMA)
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(1000)],
+                                   "doc_id long, toxic int")
+    monkeypatch.setattr("folio.llm.toxicity.TOXIC_SAMPLE", 90)
+    monkeypatch.setattr("folio.llm.toxicity.ORDINARY_SAMPLE", 90)
+    scores = [r.score for r in score_toxicity(docs, fit_toxicity(docs, labels)).collect()]
+    assert 0.04 < sum(scores) / len(scores) < 0.2
+
+
 RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("block", "net", "/es/")]
 
 
