@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import (bpe, contamination, language_model, near_duplicates, passages,
-                       repeated_strings, repetition, token_files, toxicity, url_rules)
-from folio.session import scratch_path
+from folio.llm import (bpe, contamination, language_model, lexical_search, near_duplicates,
+                       passages, repeated_lines, repeated_strings, repetition, token_files, toxicity,
+                       url_rules, vector_codes)
+from folio.session import broadcast_if_small, materialize, scratch_path
 
 # Documents that score as high count as toxic.
 TOXIC_SCORE = 0.3
@@ -117,3 +119,30 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     return bpe.decode_documents(coded, tokenizer_file()).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), _sha256(F.col("decoded")).alias("decoded_sha256"))
+
+
+def vector_code_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Code and error of each vector, and the error summed over the vectors of its label."""
+    vectors = table(spark, root, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = vector_codes.fit_codebooks(vectors)
+    coded = materialize(vector_codes.encode_vectors(vectors, codebooks), "vector-codes")
+    totals = coded.groupBy(F.col("label").alias("_label")).agg(
+        F.try_sum("error").alias("label_error"))
+    numbers = ",".join(map(str, codebooks.ravel().tolist()))
+    return (coded.join(broadcast_if_small(totals), F.col("label").eqNullSafe(F.col("_label")))
+            .select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                    F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256")))
+
+
+def documents_without_common_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of each document without the lines that ten documents or more have."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return repeated_lines.drop_common_lines(docs).select(
+        "doc_id", "n_lines", "n_dropped",
+        _sha256(F.coalesce("text", F.lit(""))).alias("kept_sha256"))
+
+
+def documents_by_benchmark_item(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical_search.search_documents(table(spark, root, "documents"),
+                                           table(spark, root, "benchmark"))
