@@ -172,6 +172,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
                 [batch.column("row"), text, n_lines, pc.fill_null(batch.column("n_dropped"), 0)],
                 schema.names)
 
-    return (packed.join(bitmaps, "doc", "left").mapInArrow(run, schema)
+    # The same plan at every size: bitmaps grow with the documents, so they are never broadcast.
+    return (packed.join(bitmaps.hint("merge"), "doc", "left").mapInArrow(run, schema)
             .select(*("text" if c == "text" else F.col("row")[c].alias(c) for c in kept.columns),
                     "n_lines", "n_dropped"))
