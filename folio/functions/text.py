@@ -7,6 +7,7 @@ code generation; no Python runs per row.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Mapping
 from functools import lru_cache
 
 from pyspark.sql import Column
@@ -27,6 +28,13 @@ LIGATURES = [
     ("þ", "th"), ("Þ", "Th"),
 ]
 
+# Cyrillic and Greek letters and their Latin spelling, for ``spell_letters``.
+LATIN_LETTERS = {
+    **dict(zip("абвгдезиклмнопрстуфыэ", "abvgdeziklmnoprstufye")),
+    **dict(zip("αβγδεζηικλμνξοπρσςτυω", "abgdezeiklmnxoprsstuo")),
+    "θ": "th",
+}
+
 # The characters Python's str.strip() removes, as a regex class usable by Java and RE2.
 WHITESPACE_CLASS = (
     r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
@@ -63,13 +71,64 @@ def decomposition_table() -> tuple[str, str]:
     return "".join(mapped_from) + "".join(dropped), "".join(mapped_to)
 
 
-def transliterate(col: Column) -> Column:
-    """Latin letters to ASCII: decomposition without marks, then the ligature spellings."""
+def spell_letters(col: Column, letters: Mapping[str, str]) -> Column:
+    """Replace letters by their spelling in ``letters``, which may be several letters long.
+
+    A capital is spelt like its small letter, with a capital first letter,
+    unless ``letters`` has it too. Other characters pass through.
+    """
+    capitals = {k.upper(): v.capitalize() for k, v in letters.items() if len(k.upper()) == 1}
+    spelt = capitals | dict(letters)
+    single = {k: v for k, v in spelt.items() if len(v) == 1}
+    out = F.translate(col, "".join(single), "".join(single.values()))
+    for letter, spelling in spelt.items():
+        if letter not in single:
+            out = F.replace(out, F.lit(letter), F.lit(spelling))
+    return out
+
+
+@lru_cache(maxsize=None)
+def _folding_table() -> tuple[str, str, list[tuple[str, str]]]:
+    """Case folding without combining marks: ``translate`` strings, and letters that become several.
+
+    Derived from the Unicode database for every BMP character but Hangul
+    syllables, which pass through.
+    """
+    def bare(text: str) -> str:
+        return "".join(c for c in unicodedata.normalize("NFD", text) if not unicodedata.combining(c))
+
+    single, dropped, several = {}, [], []
+    for code in (*range(0x41, 0xAC00), *range(0xF900, 0x10000)):
+        char = chr(code)
+        folded = bare(bare(char).casefold())
+        if not folded:
+            dropped.append(char)
+        elif len(folded) > 1:
+            several.append((char, folded))
+        elif folded != char:
+            single[char] = folded
+    return "".join(single) + "".join(dropped), "".join(single.values()), several
+
+
+def fold_name(col: Column) -> Column:
+    """A name without combining marks and case, for comparison; blanks and punctuation stay."""
+    source, target, several = _folding_table()
+    out = F.translate(col, source, target)
+    for letter, letters in several:
+        out = F.replace(out, F.lit(letter), F.lit(letters))
+    return out
+
+
+def transliterate(col: Column, letters: Mapping[str, str] | None = None) -> Column:
+    """Latin letters to ASCII: decomposition without marks, then the ligature spellings.
+
+    ``letters`` spells letters of other scripts (see ``spell_letters``).
+    """
     source, target = decomposition_table()
     out = F.translate(col, source, target)
     for letter, spelling in LIGATURES:
         out = F.replace(out, F.lit(letter), F.lit(spelling))
-    return out
+    return spell_letters(out, letters) if letters else out
 
 
 def strip_ws(col: Column) -> Column:
@@ -77,9 +136,9 @@ def strip_ws(col: Column) -> Column:
     return F.regexp_replace(col, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
 
 
-def normalize_title(col: Column) -> Column:
+def normalize_title(col: Column, letters: Mapping[str, str] | None = None) -> Column:
     """Transliterate, keep the first 255 characters, lower-case; never trims."""
-    return F.lower(F.substring(transliterate(col), 1, 255))
+    return F.lower(F.substring(transliterate(col, letters), 1, 255))
 
 
 def nullify(col: Column) -> Column:

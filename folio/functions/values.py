@@ -22,7 +22,7 @@ def clean_rating(col: Column) -> Column:
     Rounds half up; NULL for a comma decimal mark, for values outside
     DECIMAL(2,1), and for NULL or sentinel text.
     """
-    rest = strip_ws(F.regexp_replace(col, r"\(.*?\)", ""))
+    rest = strip_ws(F.regexp_replace(col, r"(?s)\(.*?\)", ""))
     return F.when(col.isNull() | (col == SENTINEL) | ~rest.rlike(_PLAIN_NUMBER),
                   F.lit(None).cast("decimal(2,1)")).otherwise(rest.try_cast("decimal(2,1)"))
 

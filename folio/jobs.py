@@ -535,6 +535,23 @@ def backfill_catalog(spark: SparkSession, root: str) -> DataFrame:
     return books
 
 
+def rebuild_latin_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the catalog with other scripts in Latin letters and without empty subjects.
+
+    One row per book with the names of its author, publisher and subjects.
+    Titles that differ only in script become one book.
+    """
+    from folio.catalog import empty_catalog
+    from folio.functions.text import LATIN_LETTERS
+    from folio.plans.backfill import backfill
+    from folio.session import scratch_path
+    from folio.sources.store import layered_catalog
+    location = scratch_path(spark, "latin-catalog")
+    backfill(spark, read_table(spark, root, "raw_books"), read_translations(spark, root), location,
+             IngestOptions(letters=LATIN_LETTERS, drop_empty_subjects=True))
+    return U.books_with_names(layered_catalog(spark, empty_catalog(spark), location))
+
+
 def hourly_catalog_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Scrape the fetched pages into the next hour's raw batch, then score, clean, stage,
     archive and load it on top of the stored catalog."""
@@ -562,6 +579,12 @@ def subject_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     return U.subject_cooccurrence(read_catalog(spark, root))
 
 
+def similar_books(spark: SparkSession, root: str) -> DataFrame:
+    """For every stored book, the ten other books whose subjects overlap most with its own."""
+    from folio.operators.recommend import similar_books as similar
+    return similar(read_catalog(spark, root))
+
+
 def top_rated_by_subject(spark: SparkSession, root: str) -> DataFrame:
     """The ten best-rated stored books of every subject."""
     return U.top_rated_by_subject(read_catalog(spark, root), read_table(spark, root, "raw_books"))

@@ -6,7 +6,7 @@ Raw rows are identified by ``seq``; rows sharing a ``seq`` are copies.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,10 +83,10 @@ def extract_years(raw: DataFrame, lo: int = 1901, hi: int = 2100) -> DataFrame:
     return raw.withColumn("pub_year", extract_year(F.col("pub_date"), lo, hi))
 
 
-def normalize_names(raw: DataFrame) -> DataFrame:
+def normalize_names(raw: DataFrame, letters: Mapping[str, str] | None = None) -> DataFrame:
     """Transliterate author and publisher names; trim only the author; keep case."""
-    return (raw.withColumn("author_name", strip_ws(transliterate(F.col("author_name"))))
-            .withColumn("publisher_name", transliterate(F.col("publisher_name"))))
+    return (raw.withColumn("author_name", strip_ws(transliterate(F.col("author_name"), letters)))
+            .withColumn("publisher_name", transliterate(F.col("publisher_name"), letters)))
 
 
 def nullify_sentinels(raw: DataFrame, keep: Sequence[str] = ("subjects",)) -> DataFrame:
@@ -136,9 +136,10 @@ def translate_column(df: DataFrame, col: str, translations: DataFrame, out: str
             .drop("_src", "target_text"))
 
 
-def translatable_subject(fragment: Column) -> Column:
+def translatable_subject(fragment: Column, letters: Mapping[str, str] | None = None) -> Column:
     """The text by which a subject fragment is looked up in the translation table."""
-    return F.regexp_replace(strip_ws(transliterate(F.lower(fragment))), r"""^['"]+|['"]+$""", "")
+    return F.regexp_replace(strip_ws(transliterate(F.lower(fragment), letters)),
+                            r"""^['"]+|['"]+$""", "")
 
 
 def untranslated_subjects(fragments: DataFrame, translations: DataFrame) -> DataFrame:
@@ -150,7 +151,8 @@ def untranslated_subjects(fragments: DataFrame, translations: DataFrame) -> Data
 
 
 def normalize_subjects(fragments: DataFrame, translations: DataFrame,
-                       fold_after_lower: bool = False) -> DataFrame:
+                       fold_after_lower: bool = False,
+                       letters: Mapping[str, str] | None = None) -> DataFrame:
     """Fragments to normalized French subject names: ``seq, pos, subject_name``.
 
     1) lower-case and transliterate; 2) strip blanks, then quotes, and
@@ -158,12 +160,14 @@ def normalize_subjects(fragments: DataFrame, translations: DataFrame,
     ASCII letters, space, apostrophe and ç ï œ Œ; 5) remove up to two
     apostrophes at each end; 6) lower-case and trim. ``fold_after_lower``
     lower-cases and transliterates the translation first, so no accented letter is lost.
+    ``letters`` spells letters of other scripts wherever text is transliterated.
     """
-    staged = fragments.select("seq", "pos", translatable_subject(F.col("fragment")).alias("_key"))
+    staged = fragments.select("seq", "pos",
+                              translatable_subject(F.col("fragment"), letters).alias("_key"))
     translated = translate_column(staged, "_key", translations, out="_name")
     name = F.col("_name")
     if fold_after_lower:
-        name = transliterate(F.lower(name))
+        name = transliterate(F.lower(name), letters)
     name = F.translate(name, _SUBJECT_FOLD_FROM, _SUBJECT_FOLD_TO)
     name = F.regexp_replace(name, _SUBJECT_DELETE, "")
     name = F.regexp_replace(name, r"^'{1,2}|'{1,2}$", "")

@@ -27,7 +27,7 @@ def norm_title_sql(expr: str) -> str:
 
 
 def rating_sql(expr: str) -> str:
-    rest = strip_sql(f"regexp_replace({expr}, '\\(.*?\\)', '', 'g')")
+    rest = strip_sql(f"regexp_replace({expr}, '(?s)\\(.*?\\)', '', 'g')")
     return (f"CASE WHEN {expr} IS NULL OR {expr} = 'indisponible' "
             f"OR NOT regexp_full_match({rest}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN NULL "
             f"ELSE TRY_CAST({rest} AS DECIMAL(2,1)) END")

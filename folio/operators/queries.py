@@ -1,8 +1,7 @@
 """Catalog queries: list tables, books through a bridge, covers for requested books.
 
-Names are matched ignoring case and accents through the ``UNICODE_CI_AI``
-collation, applied to the (small) dimension side only, so the filter never
-blocks pushdown on the book and bridge scans. Results are ordered by key; a
+Names are matched ignoring case and accents on the (small) dimension side
+only, so the filter never blocks pushdown on the book and bridge scans. Results are ordered by key; a
 limit on an ordered result plans as ``TakeOrderedAndProject``.
 """
 
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.catalog import BOOK_COLUMNS, DIMENSIONS, Catalog
-from folio.functions.text import SENTINEL
+from folio.functions.text import SENTINEL, fold_name
 
 
 def _limit(df: DataFrame, limit: int | None) -> DataFrame:
@@ -34,17 +33,8 @@ def list_members(catalog: Catalog, dim: str, limit: int | None = None) -> DataFr
 
 
 def name_matches(col, name: str):
-    """Equality ignoring case and accents; blanks still count, and ligatures stay one letter.
-
-    The collation also equates a ligature with its letters, which the number
-    of letters tells apart; only a sharp s is as long as two.
-    """
-    def letters(text):
-        return F.length(F.regexp_replace(F.regexp_replace(text, "[ßẞ]", "ss"), r"\p{M}", ""))
-
-    wanted = F.lit(name)
-    return ((F.collate(col, "UNICODE_CI_AI") == F.collate(wanted, "UNICODE_CI_AI"))
-            & (letters(col) == letters(wanted)))
+    """Equality without combining marks and case; blanks count, and other letters stay themselves."""
+    return fold_name(col) == fold_name(F.lit(name))
 
 
 def books_by_member(catalog: Catalog, dim: str, name: str | None = None,

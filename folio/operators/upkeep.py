@@ -177,6 +177,25 @@ def merge_members(catalog: Catalog, merges: DataFrame) -> Catalog:
     return catalog.with_tables(**tables)
 
 
+def books_with_names(catalog: Catalog) -> DataFrame:
+    """Stored books with the names linked to them: ``book_id, title, author_name, publisher_name, subjects``.
+
+    A book has one author and one publisher, 'None' for the unknown member.
+    ``subjects`` holds distinct names in code-point order, and is empty where there are none.
+    """
+    def named(dim: str, value: Column, name: str) -> DataFrame:
+        id_col, _, bridge = DIMENSIONS[dim]
+        return (getattr(catalog, bridge).join(getattr(catalog, dim), id_col)
+                .groupBy("book_id").agg(value.alias(name)))
+
+    return (catalog.books.select("book_id", "title").dropDuplicates(["book_id"])
+            .join(named("authors", F.min("author_name"), "author_name"), "book_id", "left")
+            .join(named("publishers", F.min("publisher_name"), "publisher_name"), "book_id", "left")
+            .join(named("subjects", F.sort_array(F.collect_set("subject_name")), "subjects"),
+                  "book_id", "left")
+            .withColumn("subjects", F.coalesce("subjects", F.array().cast("array<string>"))))
+
+
 def book_documents(catalog: Catalog) -> DataFrame:
     """One document per stored book: its columns, the names linked to it, and its cover.
 

@@ -12,6 +12,7 @@ back for the new books only.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -34,6 +35,10 @@ class IngestOptions:
     holding ten characters move to ISBN-10, a list of authors keeps its first
     author, subject lists are parsed as lists and kept whole, accented capitals survive
     subject folding, and the missing-value subject links to the unknown member.
+
+    ``letters`` spells letters of other scripts in Latin ones, such as
+    ``folio.functions.text.LATIN_LETTERS``, in titles, names and subjects.
+    ``drop_empty_subjects`` leaves out subjects of which no letter remains.
     """
 
     blocklist: tuple[str, ...] = C.DEFAULT_BLOCKLIST
@@ -41,6 +46,8 @@ class IngestOptions:
     subject_cap: int = 10
     year_range: tuple[int, int] = (1901, 2100)
     corrected: bool = False
+    letters: Mapping[str, str] | None = None
+    drop_empty_subjects: bool = False
 
 
 CORRECTED = IngestOptions(corrected=True)
@@ -61,7 +68,7 @@ def stored_maxima(catalog: Catalog) -> dict[str, int]:
 def clean_fields(rows: DataFrame, options: IngestOptions) -> DataFrame:
     """Typed book columns and cleaned names of raw rows."""
     lo, hi = options.year_range
-    out = C.normalize_names(rows)
+    out = C.normalize_names(rows, options.letters)
     # A title is normalized by now: lower-case sentinel text in it was a real title.
     out = C.nullify_sentinels(out, keep=("subjects", "title"))
     out = (out.withColumn("rating", clean_rating(F.col("rating")))
@@ -103,7 +110,7 @@ def ingest_stages(raw: DataFrame, catalog: Catalog, translations: DataFrame,
     quarantine = C.quarantine_untitled(rows)
 
     keyed = C.titled(rows).select("batch_id", "seq",
-                                  C.normalize_title(F.col("title")).alias("title"))
+                                  C.normalize_title(F.col("title"), options.letters).alias("title"))
     survivors = C.drop_blocklisted(C.dedupe_titles(keyed), options.blocklist)
     maxima = stored_maxima(catalog)
     numbered = K.assign_book_ids(survivors, catalog.books, maxima["books"])
@@ -125,7 +132,10 @@ def ingest_stages(raw: DataFrame, catalog: Catalog, translations: DataFrame,
     fragments = C.explode_subjects(new_rows.select("seq", "subjects"),
                                    None if options.corrected else options.subject_cap,
                                    list_aware=options.corrected)
-    names = C.normalize_subjects(fragments, translations, fold_after_lower=options.corrected)
+    names = C.normalize_subjects(fragments, translations, fold_after_lower=options.corrected,
+                                 letters=options.letters)
+    if options.drop_empty_subjects:
+        names = names.where("subject_name != ''")
     pairs = C.dedupe_subjects(C.remap_subjects(names, options.subject_rules))
     pairs = pairs.join(new_rows.select("seq", "batch_id", "book_id"), "seq")
     if options.corrected:

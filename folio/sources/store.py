@@ -132,9 +132,11 @@ def run_stamp(ts, session_tz: str = "UTC") -> F.Column:
 def archive_batches(raw: DataFrame, folder: str, delta: Catalog | None = None) -> DataFrame:
     """Archive raw batches (and their deltas) under each batch's run stamp.
 
-    A batch's stamp comes from its latest ``run_ts``. Re-archiving replaces a
-    stamp's copy (dynamic partition overwrite). Returns ``batch_id, stamp,
-    rows`` with rows the number of distinct ``seq`` archived.
+    A batch's stamp comes from its latest ``run_ts`` and stands in the column
+    ``stamp`` of every archived row. Each batch has a partition of its own, so
+    archiving it again replaces its copy even under a later stamp, and two batches with one
+    stamp are both kept. Returns ``batch_id, stamp, rows`` with rows the number of
+    distinct ``seq`` archived.
     """
     tz = raw.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
     # One row per batch (per hour of data), broadcast after a check of its size.
@@ -143,10 +145,10 @@ def archive_batches(raw: DataFrame, folder: str, delta: Catalog | None = None) -
     unique = materialize(raw.dropDuplicates(["seq"]).join(stamps, "batch_id"))
 
     def write(df: DataFrame, name: str) -> None:
-        # Cluster rows by stamp first, so each stamp's folder gets few files and no task
-        # keeps a writer open for every stamp; a large batch is split over several tasks.
-        (df.hint("rebalance", "stamp").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("stamp")
+        # Cluster rows by batch first, so each batch's folder gets few files and no task
+        # keeps a writer open for every batch; a large batch is split over several tasks.
+        (df.hint("rebalance", "batch_id").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(os.path.join(folder, name)))
 
     write(unique, "raw")
