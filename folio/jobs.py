@@ -254,6 +254,12 @@ def extraction_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return report(read_table(spark, root, "raw_books"))
 
 
+def quality_alarms(spark: SparkSession, root: str) -> DataFrame:
+    """Fields missing from an hourly batch far more often than in the week before."""
+    from folio.operators.quality import quality_alarms as alarms
+    return alarms(read_table(spark, root, "raw_books"))
+
+
 def batch_novelty(spark: SparkSession, root: str) -> DataFrame:
     """Rows read and new books per batch, each batch taken alone against the stored catalog."""
     from folio.operators.quality import batch_novelty as novelty
@@ -552,10 +558,29 @@ def rebuild_latin_catalog(spark: SparkSession, root: str) -> DataFrame:
     return U.books_with_names(layered_catalog(spark, empty_catalog(spark), location))
 
 
-def hourly_catalog_refresh(spark: SparkSession, root: str) -> DataFrame:
+def consecutive_hourly_runs(spark: SparkSession, root: str, location: str | None = None
+                            ) -> DataFrame:
+    """Ingest every raw batch in order, each run continuing from the last; the log of all runs.
+
+    A batch that fails its audit is rejected and leaves no trace in later ids.
+    With a ``location``, the next call goes on with the batches that came since.
+    """
+    from folio.plans.backfill import ingest_runs
+    from folio.session import scratch_path
+    location = location or scratch_path(spark, "runs")
+    catalog, translations = read_catalog(spark, root), read_translations(spark, root)
+    ingest_runs(read_table(spark, root, "raw_books"), catalog, translations, location)
+    # The scraper may deliver its last batch twice; that has no effect.
+    return ingest_runs(_one_batch(spark, root, None), catalog, translations, location)[1]
+
+
+def hourly_catalog_refresh(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Scrape the fetched pages into the next hour's raw batch, then score, clean, stage,
-    archive and load it on top of the stored catalog."""
-    from folio.plans.backfill import hourly_refresh
+    archive and load it on top of the stored catalog.
+
+    With a ``location``, the run continues from those before it, and the next one from it.
+    """
+    from folio.plans.backfill import hourly_refresh, read_runs
     from folio.plans.scrape import scrape
     from folio.session import scratch_path
     raw_books = read_table(spark, root, "raw_books")
@@ -563,11 +588,13 @@ def hourly_catalog_refresh(spark: SparkSession, root: str) -> DataFrame:
     pages = read_table(spark, root, "web_pages")
     run_ts = pages.agg(F.max("fetched_at")).first()[0]
     scraped = scrape(pages, read_table(spark, root, "fetches"), read_translations(spark, root))
+    location = location or scratch_path(spark, "catalog")
+    last = read_runs(spark, location).agg(F.max("batch_id")).first()[0]
+    number = 1 + max(int(stats["b"]), -1 if last is None else last)
     batch = (scraped.withColumn("seq", F.col("seq") + F.lit(int(stats["s"]) + 1))
-             .withColumn("batch_id", F.lit(int(stats["b"]) + 1).cast("long"))
+             .withColumn("batch_id", F.lit(number).cast("long"))
              .withColumn("run_ts", F.lit(run_ts).cast("timestamp"))
              .withColumn("scraped_at", F.col("run_ts")))
-    location = scratch_path(spark, "catalog")
     return hourly_refresh(spark, batch, read_catalog(spark, root), read_translations(spark, root),
                           location, scratch_path(spark, "archive"), scratch_path(spark, "staged"))
 

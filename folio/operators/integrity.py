@@ -176,9 +176,12 @@ def check_member_changes(catalog: Catalog, requests: DataFrame) -> DataFrame:
     return _union(parts)
 
 
-def audit_delta(catalog: Catalog, delta: Catalog) -> DataFrame:
-    """Audit a delta before loading it: its own keys and domains, and links to
-    books of the delta and members of the catalog or the delta."""
+def delta_problems(catalog: Catalog, delta: Catalog) -> DataFrame:
+    """Broken rules of a delta with the row's first key: ``table_name, rule, id``.
+
+    Checked are the delta's own keys and domains, and its links to books of the delta and
+    members of the catalog or the delta.
+    """
     merged = {}
     for name, (id_col, _, bridge) in DIMENSIONS.items():
         cols = getattr(delta, name).columns[:2]
@@ -187,11 +190,25 @@ def audit_delta(catalog: Catalog, delta: Catalog) -> DataFrame:
                                   getattr(delta, bridge), [id_col])
         merged[name] = stored.unionByName(getattr(delta, name).select(*cols))
     view = delta.with_tables(**merged)
-    return (check_keys(delta).select("table_name", "rule")
-            .unionByName(check_domains(delta).select("table_name", "rule"))
+    return (check_keys(delta).select("table_name", "rule", F.col("key_1").alias("id"))
+            .unionByName(check_domains(delta).select("table_name", "rule", "id"))
             .unionByName(check_foreign_keys(view).select(
                 F.col("bridge").alias("table_name"),
-                F.concat(F.lit("orphan_"), F.col("side")).alias("rule"))))
+                F.concat(F.lit("orphan_"), F.col("side")).alias("rule"), F.col("book_id").alias("id"))))
+
+
+def audit_delta(catalog: Catalog, delta: Catalog) -> DataFrame:
+    """Audit a delta before loading it: ``table_name, rule`` for each violation."""
+    return delta_problems(catalog, delta).select("table_name", "rule")
+
+
+def faulty_batches(catalog: Catalog, delta: Catalog) -> DataFrame:
+    """The batches with a row that breaks a rule: ``batch_id``."""
+    rows = _union([getattr(delta, table).select(F.lit(table).alias("table_name"),
+                                                F.col(keys[0]).alias("id"), "batch_id")
+                   for table, keys in KEYS.items()])
+    problems = delta_problems(catalog, delta).select("table_name", "id").distinct()
+    return rows.join(problems, ["table_name", "id"], "left_semi").select("batch_id").distinct()
 
 
 def require_clean(problems: DataFrame, what: str) -> None:

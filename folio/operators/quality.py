@@ -6,7 +6,7 @@ so a batch holding a large share of the rows costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.functions.text import SENTINEL
@@ -100,3 +100,43 @@ def batch_novelty(raw: DataFrame, new_counts: DataFrame) -> DataFrame:
     out = extracted.join(new_counts, "batch_id", "left").withColumn(
         "new_books", F.coalesce(F.col("new_books"), F.lit(0)).cast("long"))
     return out.select("batch_id", "extracted", "new_books", (F.col("new_books") == 0).alias("empty"))
+
+
+# An alarm needs a share of missing values that is higher than usual by ALARM_MARGIN and
+# by ALARM_SPREADS times the usual distance, in a week of at least ALARM_BATCHES batches.
+ALARM_HOURS = 168
+ALARM_BATCHES = 24
+ALARM_MARGIN = 0.2
+ALARM_SPREADS = 5
+
+
+def median(values: Column) -> Column:
+    """The middle of an array of numbers; of an even number, the mean of the middle two."""
+    ordered, size = F.sort_array(values), F.size(values)
+    return (F.get(ordered, F.floor((size - 1) / 2).cast("int"))
+            + F.get(ordered, F.floor(size / 2).cast("int"))) / 2
+
+
+def quality_alarms(raw: DataFrame) -> DataFrame:
+    """Fields missing from a batch far more often than in the week before.
+
+    ``batch_id, field, share, usual, highest``: the share of rows without the
+    field, the median of that share over the 168 hours before, and the
+    highest share that raises no alarm. Medians keep a single bad hour from
+    hiding the next one. Only one row for each hour and field is sorted by time.
+    """
+    report = missing_report(missing_flags(raw).dropDuplicates(["seq"]))
+    names = [name.removeprefix("missing_") for name in MISSING_FLAGS]
+    shares = report.select("batch_id", F.explode(F.array(*(
+        F.struct(F.lit(name).alias("field"), (F.col(flag) / F.col("rows")).alias("share"))
+        for name, flag in zip(names, MISSING_FLAGS)))).alias("f")).select("batch_id", "f.*")
+    week = Window.partitionBy("field").orderBy("batch_id").rangeBetween(-ALARM_HOURS, -1)
+    usual = F.col("usual")
+    distance = median(F.transform("before", lambda share: F.abs(share - usual)))
+    alarms = (shares.withColumn("before", F.collect_list("share").over(week))
+              .where(F.size("before") >= ALARM_BATCHES)
+              .withColumn("usual", median(F.col("before")))
+              .withColumn("highest", usual + F.greatest(F.lit(ALARM_MARGIN),
+                                                        ALARM_SPREADS * distance)))
+    return alarms.where(F.round("share", 6) > F.round("highest", 6)).select(
+        "batch_id", "field", "share", "usual", "highest")

@@ -8,7 +8,9 @@ reader asking for the catalog "before batch b" skips row groups. One partition
 per load, not per batch, keeps the number of folders proportional to the
 number of loads however many hours a backfill covers. Rewriting a load
 replaces exactly its partition, so a retried load leaves one copy; key-based
-appends add only rows whose key is not yet stored. Parents are written before
+appends add only rows whose key is not yet stored. The last step of a load
+is its record in ``loads``. Readers see only recorded loads, so each appears
+whole or not at all, and they can ask for the catalog as an earlier load left it. Parents are written before
 bridges; covers have their own table. Archives keep a copy of raw batches and
 deltas under a run stamp.
 """
@@ -16,6 +18,7 @@ deltas under a run stamp.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,12 +45,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 LOAD_COLUMN = "load_id"
+LOADS_TABLE = "loads"
+
+
+def recorded_loads(spark: SparkSession, location: str) -> list[int]:
+    """The ids of all finished loads under ``location``, in the order in which they first ended."""
+    path = table_location(location, LOADS_TABLE)
+    if not path_exists(spark, path):
+        return []
+    rows = spark.read.schema("load_id long, number long").parquet(path)
+    return [r.load_id for r in rows.groupBy("load_id").agg(F.min("number").alias("number"))
+            .orderBy("number").collect()]
+
+
+def record_load(spark: SparkSession, location: str, load_id: int) -> None:
+    """Show a load to readers, once all its tables are written; again, this changes nothing.
+
+    One writer at a time is assumed, as everywhere in this module.
+    """
+    loads = recorded_loads(spark, location)
+    if load_id not in loads:
+        (spark.createDataFrame([(load_id, len(loads))], "load_id long, number long").coalesce(1)
+         .write.mode("append").parquet(table_location(location, LOADS_TABLE)))
 
 
 def read_appended(spark: SparkSession, location: str, table: str,
-                  before_batch: int | None = None, skip_load: int | None = None) -> DataFrame:
-    """Rows appended under ``location``: optionally only batches before ``before_batch``,
-    and without the partition of load ``skip_load``."""
+                  before_batch: int | None = None, skip_load: int | None = None,
+                  as_of_load: int | None = None, open_load: int | None = None) -> DataFrame:
+    """Rows of finished loads under ``location``.
+
+    Optionally only batches before ``before_batch``, without load ``skip_load``, or only loads
+    up to ``as_of_load``. A writer sees its own unfinished load by naming it as ``open_load``.
+    """
     path = table_location(location, table)
     schema = T.StructType(SCHEMAS[table].fields + [T.StructField("batch_id", T.LongType()),
                                                    T.StructField(LOAD_COLUMN, T.LongType())])
@@ -61,18 +90,24 @@ def read_appended(spark: SparkSession, location: str, table: str,
         df = df.filter((F.col(LOAD_COLUMN) < before_batch) & (F.col("batch_id") < before_batch))
     if skip_load is not None:
         df = df.filter(F.col(LOAD_COLUMN) != skip_load)
-    return df
+    loads = recorded_loads(spark, location)
+    if as_of_load is not None:
+        loads = loads[:loads.index(as_of_load) + 1]
+    # One number for each load; the filter on the partition column prunes folders.
+    return df.filter(F.col(LOAD_COLUMN).isin([*loads, *([] if open_load is None else [open_load])]))
 
 
 def layered_catalog(spark: SparkSession, base: Catalog, location: str | None,
-                    before_batch: int | None = None, skip_load: int | None = None) -> Catalog:
+                    before_batch: int | None = None, skip_load: int | None = None,
+                    as_of_load: int | None = None, open_load: int | None = None) -> Catalog:
     """The base catalog plus what has been appended under ``location`` (see ``read_appended``)."""
     if location is None:
         return base
     tables = {}
     for table in SCHEMAS:
         stored = conform(getattr(base, table), table)
-        added = conform(read_appended(spark, location, table, before_batch, skip_load), table)
+        added = conform(read_appended(spark, location, table, before_batch, skip_load, as_of_load,
+                                      open_load), table)
         tables[table] = stored.unionByName(added)
     return Catalog(**tables)
 
@@ -89,7 +124,7 @@ def append_delta(spark: SparkSession, base: Catalog, location: str, delta: Catal
     reports = []
     for table in LOAD_ORDER:
         keys = KEYS[table]
-        current = layered_catalog(spark, base, location)
+        current = layered_catalog(spark, base, location, open_load=load_id)
         rows = getattr(delta, table)
         if "batch_id" not in rows.columns:
             rows = rows.withColumn("batch_id", F.lit(None).cast("long"))
@@ -106,17 +141,26 @@ def append_delta(spark: SparkSession, base: Catalog, location: str, delta: Catal
         reports.append(present.select(*keys).distinct().join(marked, keys, "left").select(
             F.lit(table).alias("table_name"), F.col(keys[0]).cast("long").alias("key_1"),
             k2.cast("long").alias("key_2"), F.coalesce("_added", F.lit(0)).alias("added")))
+    record_load(spark, location, load_id)
     return reduce(lambda a, b: a.unionByName(b), reports)
 
 
 def write_load(delta: Catalog, location: str, load_id: int) -> None:
-    """Write one load's delta, table by table in load order, into partition ``load_id``.
+    """Write one load's delta into partition ``load_id`` and record the load.
 
     ``load_id`` is the lowest batch id of the load. A retried load rewrites
     exactly its own partition (dynamic partition overwrite), so a replay
-    leaves one copy, and loads of other batches are untouched.
+    leaves one copy, and loads of other batches are untouched. A load that stops
+    on the way stays invisible until it is repeated.
     """
-    for table in LOAD_ORDER:
+    write_tables(delta, location, load_id)
+    record_load(delta.books.sparkSession, location, load_id)
+
+
+def write_tables(delta: Catalog, location: str, load_id: int,
+                 tables: Sequence[str] = tuple(LOAD_ORDER)) -> None:
+    """Write tables of a load, which readers don't see before ``record_load``."""
+    for table in tables:
         df = conform(getattr(delta, table), table, keep=("batch_id",))
         (df.withColumn(LOAD_COLUMN, F.lit(load_id).cast("long"))
          .sortWithinPartitions("batch_id")

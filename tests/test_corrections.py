@@ -27,7 +27,9 @@ def test_only_the_first_cover_image_counts():
 
 @pytest.mark.parametrize("stored, asked, same", [
     ("Œuvre", "oeuvre", False), ("Œuvre", "œuvre", True), ("Émile", "emile", True),
-    ("Émile", "émile", True), ("Straße", "strasse", True), ("Camus ", "camus", False)])
+    ("Émile", "émile", True), ("Straße", "strasse", True), ("Camus ", "camus", False),
+    ("Søren", "soren", False), ("SØREN", "søren", True), ("Łem", "Lem", False), ("x²", "x2", False),
+    ("l’or", "l'or", False), ("ΟΔΟΣ", "οδός", True), ("e\u0301t\u00e9", "ÉTÉ", True)])
 def test_names_match_without_case_and_accents(spark, stored, asked, same):
     df = spark.createDataFrame([(stored,)], "name string")
     assert df.select(name_matches(F.col("name"), asked)).first()[0] is same

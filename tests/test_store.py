@@ -16,7 +16,7 @@ from folio.plans.ingest import ingest
 from folio.sources.csv_files import (RAW_HEADER, read_raw_batch, read_staged_tables,
                                      write_raw_batch, write_staged_tables)
 from folio.sources.store import (LOAD_ORDER, append_delta, archive_batches, layered_catalog,
-                                 read_appended, write_load)
+                                 read_appended, recorded_loads, write_load, write_tables)
 
 from .rows import raw_frame, stored_catalog, translations
 
@@ -82,6 +82,35 @@ def test_appending_a_delta_twice_equals_once(spark, scratch):
     assert stored.books.count() == base.books.count() + delta.books.count()
 
 
+def test_a_load_is_visible_once_it_is_whole(spark, scratch):
+    base = stored_catalog(spark)
+    delta = base.with_tables(authors=base.authors.where("author_id > 7"))
+    write_load(base, scratch, load_id=1)
+    write_tables(delta, scratch, 10, LOAD_ORDER[:3])  # stopped on the way
+
+    def rows(**version):
+        return {t: read_appended(spark, scratch, t, **version).count() for t in LOAD_ORDER}
+
+    first = {t: getattr(base, t).count() for t in LOAD_ORDER}
+    assert rows() == first and rows(open_load=10)["books"] == 2 * first["books"]
+    whole = {t: n + getattr(delta, t).count() for t, n in first.items()}
+    for _ in range(2):
+        write_load(delta, scratch, load_id=10)
+        assert rows() == whole and recorded_loads(spark, scratch) == [1, 10]
+    assert rows(as_of_load=1) == first
+
+
+def test_an_archived_batch_has_one_copy_and_shares_its_stamp(spark, scratch):
+    raw = raw_frame(spark).withColumn("run_ts", F.lit(dt.datetime(2025, 1, 6, 10)))
+    for batch in (10, 11):
+        archive_batches(raw.where(F.col("batch_id") == batch), scratch)
+    later = raw.where("batch_id = 10").withColumn("run_ts", F.lit(dt.datetime(2025, 1, 7, 8)))
+    archive_batches(later, scratch)
+    stored = spark.read.parquet(os.path.join(scratch, "raw"))
+    found = stored.groupBy("batch_id", "stamp").count().collect()
+    assert sorted(map(tuple, found)) == [(10, "2025_01_07_08_00_00", 6), (11, "2025_01_06_10_00_00", 4)]
+
+
 def test_archive_keeps_one_copy_per_stamp(spark, scratch):
     raw = raw_frame(spark)
     delta = ingest(raw, stored_catalog(spark), translations(spark))
