@@ -159,9 +159,14 @@ def write_load(delta: Catalog, location: str, load_id: int) -> None:
 
 def write_tables(delta: Catalog, location: str, load_id: int,
                  tables: Sequence[str] = tuple(LOAD_ORDER)) -> None:
-    """Write tables of a load, which readers don't see before ``record_load``."""
+    """Write tables of a load, which readers don't see before ``record_load``.
+
+    Rows without a ``batch_id`` get the load's.
+    """
     for table in tables:
         df = conform(getattr(delta, table), table, keep=("batch_id",))
+        if "batch_id" not in df.columns:
+            df = df.withColumn("batch_id", F.lit(load_id).cast("long"))
         (df.withColumn(LOAD_COLUMN, F.lit(load_id).cast("long"))
          .sortWithinPartitions("batch_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
