@@ -31,8 +31,8 @@ from folio.session import ship_package
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                 r"|\s+(?!\S)|\s+")
 
-# Words a task remembers; a full cache starts anew, which costs time but changes nothing.
-CACHED_WORDS = 100_000
+# Words a task remembers at least; those not used for long are forgotten, which changes nothing.
+CACHED_WORDS = 60_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -55,15 +55,18 @@ class UnevenSpacing(Exception):
 
 
 class _Cache(dict):
-    """Values computed on first use and forgotten all at once when there are too many."""
+    """Values computed on first use; a full cache is put aside, and what is still used returns."""
 
     def __init__(self, compute, size: int = CACHED_WORDS):
         super().__init__()
-        self.compute, self.size = compute, size
+        self.compute, self.size, self.aside = compute, size, {}
 
     def __missing__(self, key):
-        value = self.compute(key)
+        value = self.aside.get(key)
+        if value is None:
+            value = self.compute(key)
         if len(self) >= self.size:
+            self.aside = dict(self)
             self.clear()
         self[key] = value
         return value
@@ -103,9 +106,10 @@ class ByteBpe:
 
     def merge(self, symbols: list[int]) -> list[int]:
         """Apply merges to the symbols of one word, lowest rank first, leftmost first on ties."""
-        ranks, merged, end = self._ranks, self._merged, len(symbols)
-        queue = [(rank << 32) | i for i, pair in enumerate(zip(symbols, symbols[1:]))
-                 if (rank := ranks.get(pair)) is not None]
+        rank_of, merged, end = self._ranks.get, self._merged, len(symbols)
+        # The rank of each symbol and the one after it, as they stand now.
+        current = [*map(rank_of, zip(symbols, symbols[1:])), None]
+        queue = [(rank << 32) | i for i, rank in enumerate(current) if rank is not None]
         if not queue:
             return symbols
         heapify(queue)
@@ -113,19 +117,23 @@ class ByteBpe:
         while queue:
             entry = heappop(queue)
             rank, i = entry >> 32, entry & 0xFFFFFFFF
-            j = after[i]
-            if j >= end or symbols[i] < 0 or ranks.get((symbols[i], symbols[j])) != rank:
+            if current[i] != rank:
                 continue  # stale: one of the two symbols has been merged since
+            j = after[i]
             new = symbols[i] = merged[rank]
             symbols[j] = -1
+            current[i] = current[j] = None
             after[i] = k = after[j]
             if k < end:
                 before[k] = i
-                if (rank := ranks.get((new, symbols[k]))) is not None:
+                current[i] = rank = rank_of((new, symbols[k]))
+                if rank is not None:
                     heappush(queue, (rank << 32) | i)
             h = before[i]
-            if h >= 0 and (rank := ranks.get((symbols[h], new))) is not None:
-                heappush(queue, (rank << 32) | h)
+            if h >= 0:
+                current[h] = rank = rank_of((symbols[h], new))
+                if rank is not None:
+                    heappush(queue, (rank << 32) | h)
         return [s for s in symbols if s >= 0]
 
     def _encode_word(self, word: str) -> bytes:

@@ -31,8 +31,8 @@ from folio.session import materialize, ship_package
 # Ids in one file; a task that has more starts the next file.
 FILE_IDS = 1 << 24
 
-# Words a task remembers; a full cache starts anew, which costs time but changes nothing.
-CACHED_WORDS = 400_000
+# Words a task remembers; a full cache is put aside, and what is still used returns from there.
+CACHED_WORDS = 200_000
 
 # Unknown words handed to the library as one string; it is slower on single words and long strings.
 WORDS_PER_STRING = 32
@@ -64,14 +64,12 @@ class TextEncoder:
                                  for i in range(size)])
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        self.aside: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
 
-    def _learn(self, parts: set[str]) -> None:
-        if len(self.known) + len(parts) > CACHED_WORDS:
-            self.known.clear()
-        parts = list(parts)
+    def _learn(self, parts: list[str]) -> None:
         coded = self.tokenizer.encode_batch_fast(
             [" " + " ".join(parts[i:i + WORDS_PER_STRING])
              for i in range(0, len(parts), WORDS_PER_STRING)], add_special_tokens=False)
@@ -89,8 +87,11 @@ class TextEncoder:
         unknown = needed - self.known.keys()
         if unknown:
             if len(self.known) + len(unknown) > CACHED_WORDS:
-                unknown = needed
-            self._learn(unknown)
+                self.aside, self.known, unknown = self.known, {}, needed
+            back = unknown & self.aside.keys()
+            self.known.update((part, self.aside[part]) for part in back)
+            if len(back) < len(unknown):
+                self._learn(list(unknown - back))
         known = self.known.__getitem__
         return [self._encode(t).tobytes() if parts is None else b"".join(map(known, parts))
                 for t, parts in zip(texts, cut)]
@@ -221,5 +222,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                         "ids": pa.array([file.ids[b:e].astype("<u4").tobytes()
                                          for b, e in zip(begins, ends)], pa.binary())})
 
-    return placed.repartition(F.col("path")).mapInArrow(run, "doc_id long, start long, ids binary")
+    # With a number, small partitions aren't merged, so the files are read by many tasks.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return placed.repartition(tasks, "path").mapInArrow(run, "doc_id long, start long, ids binary")
 
