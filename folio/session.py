@@ -92,16 +92,24 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 
 _SHIPPED: set[str] = set()
 
+# Most bytes of rows handed to a Python worker at a time. Spark's own limit is
+# 64 MB, which JVM and worker each hold several times over for every running task.
+_ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4 << 20
+
 
 def ship_package(spark: SparkSession) -> None:
     """Make ``folio`` importable by Python workers (once per application).
 
+    Also keeps the rows they get at a time to ``ARROW_BATCH_BYTES`` in this session.
+
     Steps that run Python inside tasks (the HTML parse, the XML helper)
     reference functions of this package; Spark distributes the zipped package
     to every executor with ``addPyFile``.
     """
     import zipfile
 
+    spark.conf.set(_ARROW_BATCH, ARROW_BATCH_BYTES)
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
