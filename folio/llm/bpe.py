@@ -32,7 +32,7 @@ WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                 r"|\s+(?!\S)|\s+")
 
 # Words a task remembers at least; those not used for long are forgotten, which changes nothing.
-CACHED_WORDS = 60_000
+CACHED_WORDS = 150_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -144,7 +144,7 @@ class ByteBpe:
         if not part or part[0].isspace() or part[-1].isspace():
             raise UnevenSpacing
         if part.isalpha():
-            return self._encode_word(" " + part)
+            return self._word[" " + part]
         return b"".join(map(self._word.__getitem__, self._split(" " + part)))
 
     def _encode_plain(self, text: str) -> bytes:
