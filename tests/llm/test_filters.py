@@ -70,6 +70,44 @@ def test_language_model_against_counts(spark, odd, nothing):
     assert {r.score for r in empty.collect()} == {0.0}
 
 
+@pytest.mark.parametrize("shard_bytes", [10**9, 4000])
+def test_scores_of_three_word_contexts_against_plain_counts(spark, shard_bytes):
+    texts = [prose(i % 25, 60 + i) for i in range(40)]
+    docs = spark.createDataFrame([(i, t, "", "", "") for i, t in enumerate(texts)], SCHEMA)
+    model = fit_language_model(docs, shard_bytes)
+    assert (len(model.frequent) > 0) == (model.shards > 1)
+    tokens = [[*t.split(), None] for t in texts]
+    seen = [Counter(tuple(t[i:i + n]) for t in tokens for i in range(len(t) - n + 1))
+            for n in (1, 2, 3)]
+    after = [Counter(g[:-1] for g in level) for level in seen]
+
+    def discount(counts):
+        once, twice = (sum(c == n for c in counts.values()) for n in (1, 2))
+        return once / (once + 2 * twice)
+
+    taken = [discount(level) for level in seen]
+    total = sum(seen[0].values())
+
+    def chance(gram):
+        n = len(gram)
+        if n == 1:
+            return (seen[0][gram] - taken[0] if seen[0][gram] else taken[0] * len(seen[0])) / total
+        shorter, context = chance(gram[1:]), seen[n - 2][gram[:-1]]
+        if not context:
+            return shorter
+        return (max(seen[n - 1][gram] - taken[n - 1], 0)
+                + taken[n - 1] * after[n - 1][gram[:-1]] * shorter) / context
+
+    asked = [texts[0], texts[7][100:] + " " + texts[9], "never seen " + texts[3], ""]
+    rows = score_texts(spark.createDataFrame([(i, t, "", "", "") for i, t in enumerate(asked)],
+                                             SCHEMA), model).collect()
+    for r in rows:
+        own = [*asked[r.doc_id].split(), None]
+        expected = sum(math.log10(chance(tuple(own[max(0, i - 2):i + 1]))) for i in range(len(own)))
+        # Shares have eight bits, and each shard has its own discount.
+        assert r.score == pytest.approx(expected, abs=len(own) * (0.01 if model.shards == 1 else 0.05))
+
+
 def test_probabilities_of_a_context_sum_to_one(spark):
     docs = spark.createDataFrame([(i, prose(i, 80), "", "", "") for i in range(30)], SCHEMA)
     model = fit_language_model(docs)
