@@ -45,7 +45,7 @@ END = np.uint64(0x2545F4914F6CDD1D & ((1 << HASH_BITS) - 1))
 _SUCCESSOR = np.uint64(0xFFFFFFFF)
 
 # Two successors of a word are mistaken for each other with a chance of 2**-KEY_BITS.
-KEY_BITS = 24
+KEY_BITS = 16
 
 # Eight-bit probabilities reach down to 10**-9; the likelier, the finer their steps.
 CODE_STEPS = 85.0
@@ -178,7 +178,7 @@ def _build_level(name: str, context: np.ndarray, after: np.ndarray, counts: np.n
     codes = np.minimum(np.rint(np.sqrt(-np.log10(share)) * CODE_STEPS), 255)
     head, arrays = {}, {
         f"{name}_codes": codes.astype(np.uint8),
-        f"{name}_left": (discount * np.diff(pointers) / totals).astype(np.float32)}
+        f"{name}_left": (discount * np.diff(pointers) / totals).astype(np.float16)}
     for part, values in ((f"{name}_pointers", pointers), (f"{name}_keys", keys)):
         head[part], words = EliasFano.encode(values).parts()
         arrays[part] = np.concatenate(words)
@@ -216,7 +216,7 @@ def build_shard(first: np.ndarray, after: np.ndarray, counts: np.ndarray, path:
     return {"tokens": int(totals.sum()), "types": len(own), "once": int((own == 1).sum()),
             "twice": int((own == 2).sum()), "frequent": words[split].view(np.int64).tolist(),
             "counts": totals[split].tolist(),
-            "taken": (arrays["near_left"][split] * totals[split]).tolist()}
+            "taken": (arrays["near_left"][split].astype(float) * totals[split]).tolist()}
 
 
 class _Level:

@@ -55,27 +55,57 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
 
 
 def resolve_link(link: Column, base: Column) -> Column:
-    """The absolute url of a link on the page ``base``; a fragment is left out."""
+    """The absolute url of a link on the page ``base``, as ``alias_address`` writes it.
+
+    ``&amp;`` and its numeric forms stand for ``&``, as in any attribute.
+    """
+    link = F.regexp_replace(link, "(?i)&(amp|#0*38|#x0*26);", "&")
     site = F.regexp_extract(base, r"(?s)^(.*?://[^/?#]*)", 1)
     folder = F.regexp_extract(base, r"(?s)^(.*?://[^/?#]*(?:/[^?#]*/|/)?)", 1)
     folder = F.when(folder.endswith("/"), folder).otherwise(F.concat(site, F.lit("/")))
     full = (F.when(link.rlike(r"(?i)^[a-z][a-z0-9+.-]*://"), link)
             .when(link.startswith("//"), F.concat(F.substring_index(base, "//", 1), link))
             .when(link.startswith("/"), F.concat(site, link))
+            .when(link.startswith("?"), F.concat(site, url_path(base), link))
             .otherwise(F.concat(folder, link)))
-    return F.substring_index(full, "#", 1)
+    return alias_address(full)
+
+
+def alias_address(url: Column) -> Column:
+    """The form in which two spellings of one address are equal.
+
+    Scheme and host are in lower case, ``.`` and ``..`` in the path are
+    resolved, a site without a path has the path ``/``, and a fragment is left
+    out. Text without ``://`` only loses its fragment.
+    """
+    plain = F.substring_index(url, "#", 1)
+    site = F.lower(F.regexp_extract(plain, r"(?s)^(.*?://[^/?]*)", 1))
+    query = F.regexp_extract(plain, r"(?s)^.*?://[^?]*(\?.*)$", 1)
+    steps = F.split(F.substring(url_path(plain), 2, 1 << 30), "/")
+
+    def step(done: Column, name: Column) -> Column:
+        up = F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))
+        return F.when(name == "..", up).when(name == ".", done).otherwise(
+            F.concat(done, F.array(name)))
+
+    # A path that ends in "." or ".." names a folder.
+    folder = F.when(F.element_at(steps, -1).isin(".", ".."), F.array(F.lit(""))).otherwise(
+        F.array().cast("array<string>"))
+    path = F.array_join(F.concat(F.aggregate(steps, F.array().cast("array<string>"), step),
+                                 folder), "/")
+    return F.when(plain.contains("://"), F.concat(site, F.lit("/"), path, query)).otherwise(plain)
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
     """Pairs ``url``, ``target`` of redirects and canonical links found in the pages' html."""
-    url = F.substring_index("url", "#", 1)
+    url = alias_address(F.col("url"))
     targets = F.array(*(F.nullif(F.regexp_extract("html", p, 1), F.lit(""))
                         for p in (REFRESH, CANONICAL_LINK)))
     # Most pages have neither, and a plain search is much cheaper than the patterns.
     marked = pages.where("url is not null").where(F.col("html").rlike("(?i)canonical|refresh"))
-    return (marked.select(url.alias("url"), F.explode(targets).alias("link"))
+    return (marked.select(url.alias("url"), F.col("url").alias("base"), F.explode(targets).alias("link"))
             .where("link is not null")
-            .select("url", resolve_link(F.col("link"), F.col("url")).alias("target")))
+            .select("url", resolve_link(F.col("link"), F.col("base")).alias("target")))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]],
@@ -89,8 +119,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]],
               .withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules)))
     links = alias_links(pages)
     if redirects is not None:
-        links = links.union(redirects.select(F.substring_index("url", "#", 1),
-                                             F.substring_index("target", "#", 1)))
+        links = links.union(redirects.select(alias_address(F.col("url")),
+                                             alias_address(F.col("target"))))
     members = materialize(connected_components(links, "url", "target"), "aliases")
     # Each alias is judged by its own address, fetched or not.
     own = matching_rule(url_host(F.col("node")), url_path(F.col("node")), rules)["verdict"]
@@ -99,7 +129,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]],
                .agg(F.min("own").alias("alias_verdict")).where("alias_verdict is not null"))
     aliases = members.join(decided, "component").select(F.col("node").alias("_url"),
                                                         "alias_verdict")
-    judged = judged.withColumn("_url", F.substring_index("url", "#", 1))
+    judged = judged.withColumn("_url", alias_address(F.col("url")))
     verdict = F.coalesce("_rule.verdict", "alias_verdict", F.lit("allow"))
     return (judged.join(aliases, "_url", "left")
             .withColumns({"rule": F.col("_rule.rule"), "verdict": verdict})

@@ -191,3 +191,45 @@ def test_rules_and_aliases(spark):
                                  "url string, target string")
     judged = {r.page_id: r.verdict for r in judge_urls(frame, RULES, more).collect()}
     assert judged[10] == "block"
+
+
+def test_aliases_are_found_however_their_address_is_written(spark):
+    canonical = '<link rel="canonical" href="{}">'
+    pages = [
+        (1, "https://x.org/a", canonical.format("HTTP://Y.NET/es/1"), "block"),
+        (2, "https://x.org/b", canonical.format("https://x.org/c?p=1&amp;q=2"), "block"),
+        (3, "https://x.org/c?p=1&q=2", canonical.format("http://y.net/es/./2"), "block"),
+        (4, "https://x.org/d/e/f", canonical.format("../../a"), "block"),
+        (5, "https://X.org/d/../g/", canonical.format("https://x.org/d/e/f"), "block"),
+        (6, "https://x.org/g/", None, "block"),
+        (7, "https://x.org/g", None, "allow"),  # another address than with the slash
+        (8, "https://w.org", canonical.format("https://x.org/a#top"), "block"),
+        (9, "https://w.org/", None, "block"),
+    ]
+    frame = spark.createDataFrame([p[:3] for p in pages], "page_id long, url string, html string")
+    found = {r.page_id: r.verdict for r in judge_urls(frame, RULES).collect()}
+    assert found == {p[0]: p[3] for p in pages}
+
+
+def test_decisions_spread_over_random_aliases_as_in_a_plain_search(spark):
+    rng = random.Random(3)
+    urls = [f"http://y.net/{'es' if i % 9 == 0 else 'xx'}/{i}" if i % 11 else f"http://s.com/{i}"
+            for i in range(120)]
+    links = [(rng.choice(urls), rng.choice(urls)) for _ in range(60)]
+    group = {u: {u} for u in urls}
+    for a, b in links:
+        group[a] |= group[b]
+        for u in group[a]:
+            group[u] = group[a]
+
+    def verdict(url):
+        if ".com/" in url or "/es/" in url:
+            return "allow" if ".com/" in url else "block"
+        if any(".com/" in u for u in group[url]):
+            return "allow"
+        return "block" if any("/es/" in u for u in group[url]) else "allow"
+
+    pages = spark.createDataFrame([(u, None) for u in urls], "url string, html string")
+    known = spark.createDataFrame(links, "url string, target string")
+    found = {r.url: r.verdict for r in judge_urls(pages, RULES, known).collect()}
+    assert found == {u: verdict(u) for u in urls}
