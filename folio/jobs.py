@@ -665,3 +665,24 @@ def untranslated_subjects(spark: SparkSession, root: str) -> DataFrame:
     """Scraped subject texts that the translation table lacks, with their number of uses."""
     fragments = C.explode_subjects(_raw_unique(spark, root).select("seq", "subjects"))
     return C.untranslated_subjects(fragments, read_translations(spark, root))
+
+
+def search_books(spark: SparkSession, root: str) -> DataFrame:
+    """The ten stored books that match each subject name best, from a written word index."""
+    from folio.operators.search import search_books as search
+    catalog = read_catalog(spark, root)
+    return search(catalog, catalog.subjects.select(F.col("subject_name").alias("search")))
+
+
+def propose_member_merges(spark: SparkSession, root: str) -> DataFrame:
+    """Authors, publishers and subjects whose names differ in word order or by a typo."""
+    from folio.operators.search import propose_merges
+    return propose_merges(read_catalog(spark, root))
+
+
+def distinct_counts_by_range(spark: SparkSession, root: str) -> DataFrame:
+    """Different titles and authors of every range of days, from one written summary per batch."""
+    from folio.operators.distinct_counts import counts_by_range, summarize_batches
+    from folio.session import materialize
+    return counts_by_range(materialize(summarize_batches(read_table(spark, root, "raw_books")),
+                                       "batch-summaries"))
