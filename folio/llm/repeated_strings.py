@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folio.llm.suffix_sorting import packed_bytes, share_prefix, sort_suffixes
-from folio.llm.text_arrays import Texts, slices
+from folio.llm.text_arrays import Texts, free_name, slices
 from folio.session import broadcast_if_small, materialize, ship_package
 
 LENGTH = 200
@@ -198,22 +198,23 @@ def drop_repeated_strings(docs: DataFrame) -> DataFrame:
     added = {"kept": T.BinaryType(), "n_bytes": T.LongType(), "n_removed": T.LongType(),
              "n_spans": T.LongType()}
     docs = docs.drop(*added)
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    spans = materialize(repeated_spans(keyed.select(F.col("_key").alias("row_key"), "text")),
-                        "spans").select(F.col("row_key").alias("_key"), "spans")
+    key, spans_of = free_name("_key", docs.columns), free_name("_spans", docs.columns)
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    spans = materialize(repeated_spans(keyed.select(F.col(key).alias("row_key"), "text")),
+                        "spans").select(F.col("row_key").alias(key), F.col("spans").alias(spans_of))
     names = [c for c in docs.columns if c != "text"]
-    touched = broadcast_if_small(spans.select("_key"))
-    cut = (keyed.join(touched, "_key", "left_semi").join(spans, "_key")
-           .select(*names, "text", "spans"))
+    touched = broadcast_if_small(spans.select(key))
+    cut = (keyed.join(touched, key, "left_semi").join(spans, key)
+           .select(*names, "text", spans_of))
     size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
-    whole = keyed.join(touched, "_key", "left_anti").select(
+    whole = keyed.join(touched, key, "left_anti").select(
         *names, F.coalesce("text", F.lit("")).cast("binary").alias("kept"), size.alias("n_bytes"),
         F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"))
 
     def run(batches):
         for batch in slices(batches):
             rows = [_remove(t.encode(), s) for t, s in zip(batch.column("text").to_pylist(),
-                                                           batch.column("spans").to_pylist())]
+                                                           batch.column(spans_of).to_pylist())]
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.binary(), *[pa.int64()] * 3))]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), *columns],
                                              [*names, *added])

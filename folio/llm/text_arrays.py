@@ -132,6 +132,14 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             at = to
 
 
+def free_name(name: str, columns: list[str]) -> str:
+    """``name``, with ``_`` put before it until no column is called so."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def sums_by_text(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """Sum of ``values`` over the items ``firsts[i]`` to ``firsts[i + 1]`` of each text."""
     total = np.zeros(len(values) + 1, values.dtype if values.dtype.kind == "f" else np.int64)
