@@ -7,10 +7,14 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+from folio.llm import language_model
 from folio.llm.contamination import WINDOW, mark_contamination
-from folio.llm.language_model import fit_language_model, score_texts
+from folio.llm.language_model import (TrieShard, fit_language_model, score_texts,
+                                      scored_batches)
+from folio.llm.text_arrays import SLICE_BYTES
 from folio.llm.toxicity import fit_toxicity, score_toxicity
 from folio.llm.url_rules import judge_urls
 
@@ -108,6 +112,19 @@ def test_scores_of_three_word_contexts_against_plain_counts(spark, shard_bytes):
         assert r.score == pytest.approx(expected, abs=len(own) * (0.01 if model.shards == 1 else 0.05))
 
 
+def test_a_shard_is_asked_once_for_many_texts(spark, monkeypatch):
+    texts = [prose(i, 2000) for i in range(120)]
+    docs = spark.createDataFrame([(i, t, "", "", "") for i, t in enumerate(texts)], SCHEMA)
+    model = fit_language_model(docs, 300_000)
+    asked = []
+    monkeypatch.setattr(language_model, "_open_shard",
+                        lambda path: asked.append(path) or TrieShard(path))
+    assert sum(map(len, texts)) > 2 * SLICE_BYTES
+    rows = list(scored_batches([pa.RecordBatch.from_pydict({"text": texts})], model))
+    assert sum(batch.num_rows for batch in rows) == len(texts)
+    assert sorted(asked) == sorted(model.paths.values())
+
+
 def test_probabilities_of_a_context_sum_to_one(spark):
     docs = spark.createDataFrame([(i, prose(i, 80), "", "", "") for i in range(30)], SCHEMA)
     model = fit_language_model(docs)
