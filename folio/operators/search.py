@@ -114,8 +114,9 @@ def matching_names(names: DataFrame) -> DataFrame:
         F.concat(others, F.array(F.concat(before, F.lit("*"), after)))).alias("key"))
     alike = opened.groupBy("key").agg(F.min("member_id").alias("other"),
                                       F.max("member_id").alias("last")).where("other < last")
-    return (exact.union(shorter).join(first, "key").select("member_id", "other")
-            .union(opened.join(alike, "key").select("member_id", "other"))
+    # Spark takes the spellings for as few as the names, and would broadcast them.
+    return (exact.union(shorter).join(first.hint("merge"), "key").select("member_id", "other")
+            .union(opened.join(alike.hint("merge"), "key").select("member_id", "other"))
             .where("member_id != other").distinct())
 
 

@@ -6,7 +6,7 @@ import math
 
 from folio.catalog import SCHEMAS
 from folio.operators.distinct_counts import counts_by_range, summarize_batches
-from folio.operators.search import propose_merges, search_books
+from folio.operators.search import matching_names, propose_merges, search_books
 
 from .rows import stored_catalog
 
@@ -44,6 +44,12 @@ def test_names_with_other_word_order_or_one_typo_are_proposed(spark):
     assert found == {("authors", a, b, names[a], names[b]) for a, b in pairs}
 
 
+def test_spellings_are_not_broadcast(spark, capsys):
+    names = spark.createDataFrame([(1, "Victor Hugo"), (2, "Hugo Victer")], "member_id long, name string")
+    matching_names(names).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_ranges_count_each_title_and_author_once(spark):
     rows = [(b, f"Title {i}", f"Author {i % 40}") for b in (0, 5, 24, 80)
             for i in range(b, b + 300)] + [(130, None, None), (130, "indisponible", "indisponible")]
