@@ -142,3 +142,10 @@ def test_an_upper_case_sentinel_is_a_title_and_no_isbn_is_lost(spark):
     assert found["b"] == ("2070000001", None, short)
     assert found["c"] == ("2070000001", short, "x")
     assert delta.book_subjects.where(f"book_id = {books['c'].book_id}").count() == 13
+
+
+def test_subjects_are_spelled_once(spark, capsys):
+    delta = ingest(raw_frame(spark), stored_catalog(spark), translations(spark))
+    for table in (delta.subjects, delta.book_subjects):
+        table.explain()
+    assert "Generate" not in capsys.readouterr().out
