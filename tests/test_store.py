@@ -111,6 +111,18 @@ def test_an_archived_batch_has_one_copy_and_shares_its_stamp(spark, scratch):
     assert sorted(map(tuple, found)) == [(10, "2025_01_07_08_00_00", 6), (11, "2025_01_06_10_00_00", 4)]
 
 
+def test_archived_batches_share_folders_and_are_replaced_alone(spark, scratch):
+    hours = spark.range(48).select(
+        F.col("id").alias("seq"), F.col("id").alias("batch_id"),
+        F.lit(dt.datetime(2025, 1, 6, 10)).alias("run_ts"), F.lit("first").alias("title"))
+    archive_batches(hours, scratch)
+    archive_batches(hours.where("batch_id = 30").withColumn("title", F.lit("again")), scratch)
+    stored = os.path.join(scratch, "raw")
+    assert len([name for name in os.listdir(stored) if "=" in name]) == 2
+    found = sorted(map(tuple, spark.read.parquet(stored).select("batch_id", "title").collect()))
+    assert found == [(i, "again" if i == 30 else "first") for i in range(48)]
+
+
 def test_archive_keeps_one_copy_per_stamp(spark, scratch):
     raw = raw_frame(spark)
     delta = ingest(raw, stored_catalog(spark), translations(spark))
