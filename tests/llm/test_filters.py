@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import math
 import random
 import re
@@ -125,6 +126,22 @@ def test_a_shard_is_asked_once_for_many_texts(spark, monkeypatch):
     assert sorted(asked) == sorted(model.paths.values())
 
 
+def test_a_model_takes_its_open_shards_with_it(spark):
+    docs = spark.createDataFrame([(1, prose(1, 500), "", "", "")], SCHEMA)
+    model = fit_language_model(docs)
+    path = model.paths[0]
+    list(scored_batches([pa.RecordBatch.from_pydict({"text": [prose(1, 500)]})], model))
+
+    def is_open() -> bool:
+        with open("/proc/self/maps") as maps:
+            return path.removeprefix("file:") in maps.read()
+
+    assert is_open()
+    del model
+    gc.collect()
+    assert not is_open()
+
+
 def test_probabilities_of_a_context_sum_to_one(spark):
     docs = spark.createDataFrame([(i, prose(i, 80), "", "", "") for i in range(30)], SCHEMA)
     model = fit_language_model(docs)
