@@ -15,7 +15,7 @@ from folio.catalog import DIMENSIONS, UNKNOWN_ID, Catalog
 from folio.functions.text import transliterate
 from folio.operators.components import connected_components
 from folio.operators.upkeep import stored_links
-from folio.session import scratch_path
+from folio.session import materialize, scratch_path
 
 # Folders of the word index; a search reads those of its words.
 INDEX_PARTS = 32
@@ -40,13 +40,14 @@ def write_word_index(catalog: Catalog, path: str) -> DataFrame:
     unknown ones excepted. ``book_words`` counts its different words, ``weight``
     is the logarithm of all books over the books that have the word.
     """
-    texts = [catalog.books.select("book_id", F.col("title").alias("text"))]
+    # Each name is cut into words once, not for every book that it is linked to.
+    texts = [catalog.books.select("book_id", words_of(F.col("title")).alias("words"))]
     for dim, (id_col, name_col, _) in DIMENSIONS.items():
-        names = getattr(catalog, dim).where(F.col(id_col) != UNKNOWN_ID)
-        texts.append(stored_links(catalog, dim).join(names, id_col)
-                     .select("book_id", F.col(name_col).alias("text")))
-    words = reduce(DataFrame.union, texts).select(
-        "book_id", F.explode(words_of(F.col("text"))).alias("word")).distinct()
+        names = getattr(catalog, dim).where(F.col(id_col) != UNKNOWN_ID).select(
+            id_col, words_of(F.col(name_col)).alias("words"))
+        texts.append(stored_links(catalog, dim).join(names, id_col).select("book_id", "words"))
+    words = materialize(reduce(DataFrame.union, texts).select(
+        "book_id", F.explode("words").alias("word")).distinct(), "words")
     sizes = words.groupBy("book_id").agg(F.count(F.lit(1)).alias("book_words"))
     total = catalog.books.select("book_id").distinct().count()
     weights = words.groupBy("word").agg(F.log(F.lit(total) / F.count(F.lit(1))).alias("weight"))
@@ -66,14 +67,22 @@ def search_index(index: DataFrame, searches: DataFrame, top: int = 10) -> DataFr
     out. The score sums the weights of the different shared words. Of equal
     scores, the book with fewer words comes first, then the lower id.
     """
-    asked = (searches.select("search").where("search is not null").distinct()
-             .select("search", F.explode(F.array_distinct(words_of(F.col("search")))).alias("word"))
-             .withColumn("part", _index_part(F.col("word"))))
-    scored = index.join(asked, ["part", "word"]).groupBy("search", "book_id", "book_words").agg(
-        F.round(F.sum("weight"), 6).alias("score"))
-    best = Window.partitionBy("search").orderBy(F.desc("score"), "book_words", "book_id")
+    spark = index.sparkSession
+    # Scores are summed by number: far more rows than searches, and texts are slow to group by.
+    named = materialize(searches.select("search").where("search is not null").distinct()
+                        .withColumn("number", F.monotonically_increasing_id()), "searches")
+    asked = (named.select("number", F.explode(F.array_distinct(words_of(F.col("search"))))
+                          .alias("word")).withColumn("part", _index_part(F.col("word"))))
+    # A search shares a word with a good part of all books. With the words of a book in one place,
+    # they are scored there, and only the best of each part are shuffled by search. Without
+    # a number of parts, those of a small index would be merged, however much they match.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    scored = (index.repartition(parts, "book_id").join(asked, ["part", "word"])
+              .groupBy("number", "book_id", "book_words")
+              .agg(F.round(F.sum("weight"), 6).alias("score")))
+    best = Window.partitionBy("number").orderBy(F.desc("score"), "book_words", "book_id")
     return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
-            .select("search", "rank", "book_id", "score"))
+            .join(named, "number").select("search", "rank", "book_id", "score"))
 
 
 def search_books(catalog: Catalog, searches: DataFrame, top: int = 10) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 from folio.catalog import SCHEMAS
 from folio.operators.distinct_counts import counts_by_range, summarize_batches
@@ -31,6 +32,40 @@ def test_books_with_the_rarest_shared_words_come_first(spark):
                      ("PARIS, ete, paris", 1, 1, one), ("PARIS, ete, paris", 2, 2, half)]
 
 
+def _catalog_of_titles(spark, titles):
+    tables = {t: spark.createDataFrame([], SCHEMAS[t]) for t in SCHEMAS}
+    return stored_catalog(spark).with_tables(**tables | {"books": spark.createDataFrame(
+        [(i, t, None, None, None, None, None, False, None) for i, t in titles], SCHEMAS["books"])})
+
+
+def test_the_best_books_are_those_of_a_full_comparison(spark):
+    # Made-up titles: a few words in most books, others in fewer than ten.
+    draw = random.Random(3)
+    words = [f"w{int(60 * draw.random() ** 3)}" for _ in range(3000)]
+    titles = {i: words[6 * i:6 * i + draw.randint(1, 6)] for i in range(500)}
+    asked = [draw.sample(sorted(set(words)), k) for k in (1, 2, 3, 5) for _ in range(15)]
+    catalog = _catalog_of_titles(spark, [(i, " ".join(t)) for i, t in titles.items()])
+    found = search_books(catalog, spark.createDataFrame([(" ".join(a),) for a in asked],
+                                                        "search string")).collect()
+    books = {w: sum(w in t for t in titles.values()) for w in set(words)}
+    expected = set()
+    for search in asked:
+        scores = [(-round(sum(math.log(500 / books[w]) for w in set(search) & set(t)), 6),
+                   len(set(t)), i) for i, t in titles.items() if set(search) & set(t)]
+        expected |= {(" ".join(search), rank, i, -score)
+                     for rank, (score, _, i) in enumerate(sorted(scores)[:10], 1)}
+    assert {tuple(r)[:3] for r in found} == {e[:3] for e in expected}
+    scores = {e[:3]: e[3] for e in expected}
+    assert all(abs(r.score - scores[tuple(r)[:3]]) < 2e-6 for r in found)
+
+
+def test_scores_are_not_shuffled_by_search_and_book(spark, capsys):
+    catalog = _catalog_of_titles(spark, [(1, "roman"), (2, "roman rare")])
+    search_books(catalog, spark.createDataFrame([("roman",)], "search string")).explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange hash" in line]
+    assert exchanges and not any(line.count("#") > 2 and "book_id" in line for line in exchanges)
+
+
 def test_names_with_other_word_order_or_one_typo_are_proposed(spark):
     names = {1: "None", 2: "Hugo, Victor", 3: "Victor HUGO", 4: "Victer Hugo", 5: "Victer Hugos",
              6: "Vctor Hugo", 7: "Tome 12345", 8: "Tome 12346", 9: "Hugo Victor Victor", 10: None,
