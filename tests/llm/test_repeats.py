@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -134,31 +135,62 @@ def test_near_duplicates_share_a_class(spark, odd, nothing):
     assert drop_near_duplicates(nothing).count() == 0
 
 
-def test_similar_pairs_are_found_among_many_texts_of_one_template(spark):
-    # Two filled-in templates are alike at about 0.77, a text and its later version at 0.85.
+def tf_idf_classes(texts: list[list[str]]) -> dict[int, int]:
+    """The first text that each one is similar to, by comparing all pairs."""
+    shingles = [Counter(tuple(t[i:i + 5]) for i in range(len(t) - 4)) for t in texts]
+    n_docs = Counter(s for own in shingles for s in own)
+
+    def weight(counts: Counter) -> float:
+        return sum(n * (math.log((1 + len(texts)) / (1 + n_docs[s])) + 1)
+                   for s, n in counts.items())
+
+    truth, total = {i: i for i in range(len(texts))}, [*map(weight, shingles)]
+    for i, own in enumerate(shingles):
+        for k in range(i):
+            shared = weight(own & shingles[k])
+            if shared >= 0.8 * (total[i] + total[k] - shared):
+                truth[i] = truth[k]
+                break
+    return truth
+
+
+def filled_templates(slots: range, places: list[int], changes: int) -> list[list[str]]:
+    """300 fillings of one template, and of every fifth a later version with changed words."""
     rng, template, texts = random.Random(5), words(500, 200), []
     for i in range(300):
         filled = list(template)
-        for slot in range(20, 200, 40):
+        for slot in slots:
             filled[slot] = f"filled{i}"
         texts.append(filled)
     for i in range(0, 300, 5):
         version = list(texts[i])
-        for place in rng.sample(range(5, 200, 10), 3):
+        for place in rng.sample(places, changes):
             version[place] = f"version{i}"
         texts.append(version)
     rng.shuffle(texts)
-    shingles = [{tuple(t[i:i + 5]) for i in range(196)} for t in texts]
-    truth = {i: i for i in range(len(texts))}
-    for i, own in enumerate(shingles):
-        for k in range(i):
-            shared = len(own & shingles[k])
-            if shared >= 0.8 * (len(own) + len(shingles[k]) - shared):
-                truth[i] = truth[k]
-                break
-    assert sum(i != first for i, first in truth.items()) == 60
+    return texts
+
+
+def found_classes(spark, texts: list[list[str]]) -> dict[int, int]:
     docs = spark.createDataFrame([(i, " ".join(t), "", "", "") for i, t in enumerate(texts)], SCHEMA)
-    assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == truth
+    return {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
+
+
+def test_similar_pairs_are_found_among_many_texts_of_one_template(spark):
+    # By plain counts a text and its later version are alike at 0.85. What they share is mostly
+    # the template, which weighs little, so none of them is similar.
+    texts = filled_templates(range(20, 200, 40), [*range(5, 200, 10)], 3)
+    truth = tf_idf_classes(texts)
+    assert sum(i != first for i, first in truth.items()) == 0
+    assert found_classes(spark, texts) == truth
+
+
+def test_versions_are_told_from_other_fillings_of_a_template(spark):
+    # Two fillings are alike at about 0.75, a text and its later version at 0.9.
+    texts = filled_templates(range(100, 101), [0, 199], 2)
+    truth = tf_idf_classes(texts)
+    assert sum(i != first for i, first in truth.items()) == 60
+    assert found_classes(spark, texts) == truth
 
 
 def test_repeated_passages_stay_in_the_first_document(odd, nothing):
