@@ -11,7 +11,8 @@ import pytest
 
 from folio.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from folio.llm.passages import drop_repeated_passages
-from folio.llm.repeated_strings import LENGTH, drop_repeated_strings, find_segments
+from folio.llm.repeated_strings import (LENGTH, drop_repeated_strings, find_repeats,
+                                        find_segments)
 from folio.llm.repetition import judge_repetition
 from folio.llm.suffix_sorting import sort_suffixes
 from folio.llm.text_arrays import Texts
@@ -30,6 +31,20 @@ def test_two_stage_sorting_gives_the_suffix_array(letters):
         assert found.tolist() == sorted(range(len(data)), key=lambda i: data[i:])
 
 
+def test_repeats_among_copies_with_edits():
+    rng = random.Random(6)
+    for period in (1, 7, 400):
+        base = (bytes(rng.choices(b"abc", k=period)) * 600)[:600]
+        texts = [base, base[:350] + b"-" + base[350:], base[100:], base, b"x" * LENGTH]
+        data, starts = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        places = defaultdict(list)
+        for begin, text in zip(starts.tolist(), texts):
+            for i in range(len(text) - LENGTH + 1):
+                places[text[i:i + LENGTH]].append(begin + i)
+        found = find_repeats(np.frombuffer(data, np.uint8), starts)
+        assert found.tolist() == sorted(i for at in places.values() if len(at) > 1 for i in at)
+
+
 def without_repeats(texts: list[bytes]) -> list[tuple]:
     seen = Counter(t[i:i + LENGTH] for t in texts for i in range(len(t) - LENGTH + 1))
     out = []
