@@ -31,8 +31,8 @@ from pyspark.sql import types as T
 from folio.catalog import Catalog
 from folio.operators.integrity import audit_delta, require_clean
 from folio.operators.quality import completeness, missing_flags, missing_report
-from folio.plans.ingest import IngestOptions, ingest
-from folio.session import broadcast_if_small
+from folio.plans.ingest import IngestOptions, ingest, store_delta
+from folio.session import broadcast_if_small, limit_broadcasts
 from folio.sources.store import layered_catalog, path_exists, write_load
 
 PROGRESS_TABLE = "_loaded_batches"
@@ -78,7 +78,7 @@ def ingest_micro_batch(raw: DataFrame, base: Catalog, translations: DataFrame, l
         state = layered_catalog(spark, base, location, before_batch=min(batches))
     else:
         state = layered_catalog(spark, base, location, skip_load=min(batches))
-    delta = ingest(fresh, state, translations, options)
+    delta = store_delta(ingest(fresh, state, translations, options))
     require_clean(audit_delta(state, delta), f"the load of batch {min(batches)}")
     write_load(delta, location, load_id=min(batches))
     fresh.select("batch_id", "seq").write.mode("append").parquet(os.path.join(location, ROWS_TABLE))
@@ -97,6 +97,8 @@ def start_ingest_stream(spark: SparkSession, source_dir: str, schema: T.StructTy
     stream = reader.parquet(source_dir)
 
     def run(batch: DataFrame, epoch_id: int) -> None:
+        # A stream has a session of its own, so the limit holds for its micro-batches only.
+        limit_broadcasts(batch.sparkSession)
         ingest_micro_batch(batch, base, translations, location, options)
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)

@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from folio.catalog import SCHEMAS
+from folio.operators.integrity import audit_delta
 from folio.plans.ingest import ingest
+from folio.session import BROADCAST_BYTES
 from folio.sources import store
 from folio.sources.store import LOAD_ORDER, read_appended
 from folio.streaming import ingest_stream as S
@@ -103,3 +105,24 @@ def test_stream_refuses_a_delta_that_fails_its_audit(spark, scratch, monkeypatch
     with pytest.raises(ValueError, match="authors: duplicate_key"):
         S.ingest_micro_batch(raw, stored_catalog(spark), translations(spark), scratch)
     assert not os.listdir(scratch)
+
+
+def test_a_micro_batch_joins_its_delta_once_and_broadcasts_little(spark, scratch, monkeypatch, capsys):
+    plans, limits = [], []
+
+    def audit(state, delta):
+        for table in LOAD_ORDER[:-1]:
+            getattr(delta, table).explain()
+            plans.append(capsys.readouterr().out)
+        limits.append(delta.books.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+        return audit_delta(state, delta)
+
+    monkeypatch.setattr(S, "audit_delta", audit)
+    raw = raw_frame(spark).filter(F.col("batch_id") == 11)
+    src = os.path.join(scratch, "files")
+    raw.coalesce(1).write.parquet(src)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    run(spark, src, raw.schema, os.path.join(scratch, "catalog"), os.path.join(scratch, "ckpt"))
+    assert plans and not any("Join" in plan or "Exchange" in plan for plan in plans)
+    assert set(limits) == {str(BROADCAST_BYTES)}
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
